@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lidarmap.functions.grid import HALF_WORLD, TILE_SIZE, cell_size
-from lidarmap.session import materialize
 
 CELLS_PER_TILE = TILE_SIZE * TILE_SIZE
 TILE_KEY = ["layer", "zoom", "tile_col", "tile_row"]
@@ -105,25 +104,18 @@ def downsample(cells: DataFrame) -> DataFrame:
     ).agg(F.avg("v").alias("v"))
 
 
-def pyramid_levels(cells: DataFrame, from_zoom: int, to_zoom: int = 0):
-    """Yield each level from ``from_zoom`` down to ``to_zoom``, each computed from the one below.
+def build_pyramid(cells: DataFrame, from_zoom: int = 18, to_zoom: int = 0) -> DataFrame:
+    """The base cells and every coarser level down to ``to_zoom``, each from the one below.
 
-    Every level is checkpointed to the shared folder before the next one reads
-    it, so a chain of eighteen aggregates never recomputes from the base.
+    The levels form one plan: each level's aggregate reads the previous one,
+    and Spark reuses every level's shuffle for all the levels above it, so the
+    whole pyramid is computed in one job without recomputing any level.
     """
-    level = cells.where(F.col("zoom") == from_zoom)
-    yield from_zoom, level
-    for z in range(from_zoom - 1, to_zoom - 1, -1):
-        level = materialize(downsample(level))
-        yield z, level
-
-
-def build_pyramid(cells: DataFrame, from_zoom: int = 18, to_zoom: int = 0) -> DataFrame:
-    """The base cells and every coarser level down to ``to_zoom``, with their zoom."""
-    levels = [lvl for _, lvl in pyramid_levels(cells, from_zoom, to_zoom)]
-    out = levels[0]
-    for lvl in levels[1:]:
-        out = out.unionByName(lvl)
+    level = cells.where(F.col("zoom") == from_zoom).select("layer", "zoom", "gx", "gy", "v")
+    out = level
+    for _ in range(from_zoom - 1, to_zoom - 1, -1):
+        level = downsample(level)
+        out = out.unionByName(level)
     return out
 
 

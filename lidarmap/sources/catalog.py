@@ -108,19 +108,19 @@ def list_layers(spark: SparkSession, catalog: str) -> DataFrame:
     )
 
 
-def _prepare(tiles: DataFrame, layer: str, zoom: int) -> DataFrame:
-    """Tiles of one level keyed and ordered by their Z-order key.
+def _prepare(tiles: DataFrame, layer: str) -> DataFrame:
+    """Tiles (with their zoom) keyed and ordered by level and Z-order key.
 
-    Range partitioning on zkey gives each output file a compact key range, and
-    the sort within partitions orders the rows inside it.
+    Range partitioning on (zoom, zkey) gives each output file a compact key
+    range of one level, and the sort within partitions orders the rows in it.
     """
     return (
         tiles.select(
             "tile_col", "tile_row", zorder_key("tile_col", "tile_row").alias("zkey"), "values",
-            F.lit(layer).alias("layer"), F.lit(zoom).cast("int").alias("zoom"),
+            F.lit(layer).alias("layer"), F.col("zoom").cast("int").alias("zoom"),
         )
-        .repartitionByRange("zkey")
-        .sortWithinPartitions("zkey")
+        .repartitionByRange("zoom", "zkey")
+        .sortWithinPartitions("zoom", "zkey")
     )
 
 
@@ -129,34 +129,47 @@ def _reads_catalog(tiles: DataFrame, catalog: str) -> bool:
     return any(root in f for f in tiles.inputFiles())
 
 
-def _write_level(spark: SparkSession, tiles: DataFrame, catalog: str, layer: str, zoom: int, mode: str) -> None:
+def _write_levels(spark: SparkSession, tiles: DataFrame, catalog: str, layer: str, zooms: list[int], mode: str) -> list[int]:
+    """Write the levels ``zooms`` of ``tiles`` (one job), then their metadata (one more)."""
+    tiles = tiles.where(F.col("zoom").isin(zooms))
     if mode == "overwrite" and _reads_catalog(tiles, catalog):
-        # A level computed from the catalog it replaces is frozen first.
+        # Levels computed from the catalog they replace are frozen first.
         tiles = materialize(tiles)
-    prepared = _prepare(tiles, layer, zoom)
-    writer = prepared.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("layer", "zoom")
-    writer.parquet(f"{catalog}/tiles")
-    # Metadata is computed from the level as stored, and written after it. An
-    # empty input writes no tile partition, so the level is checked here, once.
-    stored = read_layer(spark, catalog, layer, zoom).select("layer", "zoom", "tile_col", "tile_row")
-    md = layer_metadata(stored).checkpoint(eager=True)
-    if md.count() == 0:
-        raise EmptyLevelError(f"layer {layer!r} zoom {zoom} has no tiles")
+    (_prepare(tiles, layer).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .partitionBy("layer", "zoom").parquet(f"{catalog}/tiles"))
+    # Metadata is computed from the levels as stored, and written after them.
+    stored = read_tiles(spark, catalog).where((F.col("layer") == layer) & F.col("zoom").isin(zooms))
+    md = layer_metadata(stored.select("layer", "zoom", "tile_col", "tile_row")).checkpoint(eager=True)
+    zooms = sorted(r.zoom for r in md.select("zoom").collect())
+    if not zooms:
+        raise EmptyLevelError(f"layer {layer!r} has no tiles to store")
     (md.select(*[f.name for f in METADATA_SCHEMA.fields]).coalesce(1)
      .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("layer", "zoom")
      .parquet(f"{catalog}/metadata"))
+    return zooms
+
+
+def write_levels(spark: SparkSession, tiles: DataFrame, catalog: str, layer: str, zooms: list[int]) -> None:
+    """Store several levels of a layer (``tiles`` carry their zoom); fails, touching nothing, if any exists."""
+    existing = read_tiles(spark, catalog).where((F.col("layer") == layer) & F.col("zoom").isin(zooms))
+    if existing.limit(1).count() > 0:
+        raise LevelExistsError(f"layer {layer!r} already has some of zooms {zooms} in {catalog}")
+    _write_levels(spark, tiles, catalog, layer, zooms, "append")
+
+
+def replace_levels(spark: SparkSession, tiles: DataFrame, catalog: str, layer: str, zooms: list[int]) -> None:
+    """Store the levels ``zooms`` of ``tiles`` (which carry their zoom), replacing exactly those levels."""
+    _write_levels(spark, tiles, catalog, layer, zooms, "overwrite")
 
 
 def write_layer(spark: SparkSession, tiles: DataFrame, catalog: str, layer: str, zoom: int) -> None:
     """Store one level in Z-order; fails, touching nothing, if the level exists or is empty."""
-    if level_exists(spark, catalog, layer, zoom):
-        raise LevelExistsError(f"layer {layer!r} zoom {zoom} already exists in {catalog}")
-    _write_level(spark, tiles, catalog, layer, zoom, "append")
+    write_levels(spark, tiles.withColumn("zoom", F.lit(zoom)), catalog, layer, [zoom])
 
 
 def replace_layer(spark: SparkSession, tiles: DataFrame, catalog: str, layer: str, zoom: int) -> None:
     """Store one level, replacing that level only; re-running gives the same catalog."""
-    _write_level(spark, tiles, catalog, layer, zoom, "overwrite")
+    replace_levels(spark, tiles.withColumn("zoom", F.lit(zoom)), catalog, layer, [zoom])
 
 
 def store_histograms(hist: DataFrame, catalog: str) -> None:
