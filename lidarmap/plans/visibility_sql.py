@@ -34,3 +34,7 @@ FROM r"""
 
 PLACE_OBSERVERS = f"""WITH v AS ({VALIDATE_OBSERVERS})
 SELECT observer_id, gx, gy, ground + height AS eye FROM v WHERE valid"""
+
+LONLAT_TO_MERCATOR = f"""SELECT observer_id, {_R!r} * radians(lon) AS x,
+       {_R!r} * ln(tan(pi() / 4 + radians(least(greatest(lat, -85.0511287798), 85.0511287798)) / 2)) AS y
+FROM observers"""
