@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lidarmap.functions.grid import mercator_x, mercator_y
@@ -103,6 +103,46 @@ def to_web_mercator(x: Column, y: Column, crs: Column) -> tuple[Column, Column]:
     return mx, my
 
 
+def reproject_to_web_mercator(df: DataFrame, x: str = "x", y: str = "y", crs: str = "crs") -> DataFrame:
+    """``df`` with columns ``x`` and ``y`` reprojected from ``crs`` to Web Mercator metres.
+
+    Same values as ``to_web_mercator``, computed in stages: each intermediate
+    term of the inverse UTM series is its own column and is used more than
+    once, so the optimizer keeps it computed once per row. Written as one
+    nested expression inside a conditional, the shared terms would be
+    evaluated again at every use.
+    """
+    c = F.col(crs)
+    south = c.between(32701, 32760)
+    is_utm = c.between(32601, 32660) | south | c.between(26901, 26923)
+    k0a = UTM_SCALE * _RECTIFYING
+    staged = df.withColumns({
+        "_utm": is_utm,
+        "_xi": (F.col(y) - F.when(south, F.lit(UTM_FALSE_NORTHING_SOUTH)).otherwise(F.lit(0.0))) / F.lit(k0a),
+        "_eta": (F.col(x) - F.lit(UTM_FALSE_EASTING)) / F.lit(k0a),
+    })
+    xi, eta = F.col("_xi"), F.col("_eta")
+    xi_p, eta_p = xi, eta
+    for j, b in enumerate(_BETA, start=1):
+        xi_p = xi_p - F.lit(b) * F.sin(F.lit(2.0 * j) * xi) * F.cosh(F.lit(2.0 * j) * eta)
+        eta_p = eta_p - F.lit(b) * F.cos(F.lit(2.0 * j) * xi) * F.sinh(F.lit(2.0 * j) * eta)
+    staged = staged.withColumns({"_xip": xi_p, "_etap": eta_p})
+    staged = staged.withColumns({
+        "_chi": F.asin(F.sin(F.col("_xip")) / F.cosh(F.col("_etap"))),
+        "_dlam": F.atan2(F.sinh(F.col("_etap")), F.cos(F.col("_xip"))),
+    })
+    chi = F.col("_chi")
+    phi = chi
+    for j, d in enumerate(_DELTA, start=1):
+        phi = phi + F.lit(d) * F.sin(F.lit(2.0 * j) * chi)
+    central = F.radians((c % 100).cast("double") * 6 - 183)
+    staged = staged.withColumns({"_lon": F.degrees(central + F.col("_dlam")), "_lat": F.degrees(phi)})
+    utm = F.col("_utm")
+    mx = F.when(c == WEB_MERCATOR, F.col(x)).when(c == WGS84, mercator_x(F.col(x))).when(utm, mercator_x(F.col("_lon")))
+    my = F.when(c == WEB_MERCATOR, F.col(y)).when(c == WGS84, mercator_y(F.col(y))).when(utm, mercator_y(F.col("_lat")))
+    return staged.withColumns({x: mx, y: my}).drop("_utm", "_xi", "_eta", "_xip", "_etap", "_chi", "_dlam", "_lon", "_lat")
+
+
 def lonlat_to_utm(lon_deg: float, lat_deg: float, zone: int, south: bool = False) -> tuple[float, float]:
     """Forward UTM of one point (Krueger series); a small helper for writing test files."""
     alpha = (

@@ -75,3 +75,21 @@ def merge_coincident_points(points: DataFrame) -> DataFrame:
         F.first("tile_col").alias("tile_col"),
         F.first("tile_row").alias("tile_row"),
     )
+
+
+def merge_dense_points(points: DataFrame, min_points: int = 3) -> DataFrame:
+    """Distinct positions of the tiles holding at least ``min_points`` points, lowest z kept.
+
+    Equal to ``merge_coincident_points(drop_sparse_tiles(points))``: a tile is
+    dropped whole and a position lies in one tile, so positions can be merged
+    first and tiles judged on the summed counts. Merging first shrinks the
+    data before any join, and both branches of the semi join start from the
+    same aggregate, whose shuffle is reused, so the upstream (decoding and
+    reprojection of every point) runs once instead of twice.
+    """
+    merged = points.groupBy("tile_col", "tile_row", "x", "y").agg(
+        F.min("z").alias("z"), F.count(F.lit(1)).alias("n"),
+    )
+    dense = (merged.groupBy("tile_col", "tile_row").agg(F.sum("n").alias("total"))
+             .where(F.col("total") >= min_points).select("tile_col", "tile_row"))
+    return merged.join(dense, ["tile_col", "tile_row"], "left_semi").select("x", "y", "z", "n", "tile_col", "tile_row")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lidarmap.functions.crs import to_web_mercator
+from lidarmap.functions.crs import reproject_to_web_mercator
 from lidarmap.functions.grid import BASE_ZOOM
 from lidarmap.operators import raster as R
 from lidarmap.operators import render as V
@@ -40,8 +40,7 @@ def ingest_survey(
     store = f"{catalog}/survey-points"
     point_store.upsert_deliveries(spark, headers, points, store)
     stored = point_store.read_points(spark, store)
-    mx, my = to_web_mercator(F.col("x"), F.col("y"), F.col("crs"))
-    merc = stored.select(mx.alias("x"), my.alias("y"), "z")
+    merc = reproject_to_web_mercator(stored.select("crs", "x", "y", "z")).select("x", "y", "z")
     cells = surface.dem_cells(merc, max_radius or surface.tin.DEFAULT_MAX_RADIUS)
     base = materialize(cells.select(
         F.lit(layer).alias("layer"), F.lit(BASE_ZOOM).cast("int").alias("zoom"), "gx", "gy", "v"

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lidarmap.functions.crs import to_web_mercator
+from lidarmap.functions.crs import reproject_to_web_mercator
 from lidarmap.functions.grid import BASE_ZOOM
 from lidarmap.operators import points as P
 from lidarmap.session import run_dir
@@ -162,11 +162,9 @@ def points_in_extent(
 
 def merge_coincident_points(spark: SparkSession, tables: str, min_points: int = 3) -> DataFrame:
     """Distinct map positions after dropping sparse tiles, keeping the lowest z."""
-    kept = P.drop_sparse_tiles(_tiled(spark, tables), min_points)
-    return P.merge_coincident_points(kept).select("x", "y", "z", "n", "tile_col", "tile_row")
+    return P.merge_dense_points(_tiled(spark, tables), min_points)
 
 
 def mercator_of(df: DataFrame) -> DataFrame:
     """Reproject a decoded point table (with crs, x, y) to Web Mercator in place."""
-    mx, my = to_web_mercator(F.col("x"), F.col("y"), F.col("crs"))
-    return df.withColumns({"x": mx, "y": my})
+    return reproject_to_web_mercator(df)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lidarmap.functions.crs import resolve_crs, to_web_mercator
+from lidarmap.functions.crs import reproject_to_web_mercator, resolve_crs
 
 # Point record formats defined by the LAS 1.0-1.4 specification.
 MAX_POINT_FORMAT = 10
@@ -79,11 +79,14 @@ def current_las_files(headers: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
-def _decoded_points(points: DataFrame, files: DataFrame) -> DataFrame:
-    """Scale raw records of the given files (columns of read_las_headers) into typed points."""
+def _decoded_points(points: DataFrame, files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Scale raw records of the given files (columns of read_las_headers) into typed points.
+
+    ``keep`` names further file columns to carry onto every point.
+    """
     p = points.dropDuplicates(["point_id"])
     f = files.select("file_id", "crs", "base_format", "scale_x", "scale_y", "scale_z",
-                     "offset_x", "offset_y", "offset_z")
+                     "offset_x", "offset_y", "offset_z", *keep)
     j = p.join(f, "file_id")
     legacy = F.col("base_format") < 6
     return j.select(
@@ -97,6 +100,7 @@ def _decoded_points(points: DataFrame, files: DataFrame) -> DataFrame:
         F.when(legacy, F.col("scan_angle").cast("double")).otherwise(F.col("scan_angle") * F.lit(0.006)).alias("scan_angle"),
         "point_source_id",
         F.when(F.col("base_format") == 0, F.lit(None).cast("double")).otherwise(F.col("gps_time")).alias("gps_time"),
+        *keep,
     )
 
 
@@ -113,17 +117,16 @@ def read_las_points(headers: DataFrame, points: DataFrame) -> DataFrame:
 
 def survey_points(headers: DataFrame, points: DataFrame) -> DataFrame:
     """Points of the current delivery of each path, with the path."""
-    current = current_las_files(headers, points).select("path", "file_id")
+    current = current_las_files(headers, points).select("file_id")
     files = read_las_headers(headers).join(current, "file_id")
-    decoded = _decoded_points(points, files)
-    return decoded.join(current, "file_id")
+    # The path rides along with the file's scaling, so the points are joined to file data only once.
+    return _decoded_points(points, files, keep=("path",))
 
 
 def survey_points_mercator(headers: DataFrame, points: DataFrame) -> DataFrame:
     """Current survey points reprojected to Web Mercator: point_id, file_id, path, x, y, z."""
-    sp = survey_points(headers, points)
-    mx, my = to_web_mercator(F.col("x"), F.col("y"), F.col("crs"))
-    return sp.select("point_id", "file_id", "path", mx.alias("x"), my.alias("y"), "z")
+    sp = survey_points(headers, points).select("point_id", "file_id", "path", "crs", "x", "y", "z")
+    return reproject_to_web_mercator(sp).select("point_id", "file_id", "path", "x", "y", "z")
 
 
 def header_record_reconciliation(headers: DataFrame, points: DataFrame) -> DataFrame:

@@ -78,3 +78,15 @@ def test_cells_at_world_edges_are_clamped(spark):
     df = spark.createDataFrame([(grid.HALF_WORLD, -grid.HALF_WORLD), (-grid.HALF_WORLD, grid.HALF_WORLD)], "x double, y double")
     r = df.select(grid.cell_x("x", 0).alias("gx"), grid.cell_y("y", 0).alias("gy")).collect()
     assert (r[0].gx, r[0].gy) == (255, 255) and (r[1].gx, r[1].gy) == (0, 0)
+
+
+def test_staged_reprojection_equals_expression(spark):
+    rows = [(e, n, code) for lon, lat in ((-90.2528, 29.343032), (-91.0, 30.1), (-89.4, 28.9))
+            for code in (26915, 32615) for e, n in [crs.lonlat_to_utm(lon, lat, 15)]]
+    rows += [(151.2, -33.9, 4326), (-10046895.7, 3419379.2, 3857), (1.0, 2.0, 2154), (500000.0, 1000.0, 32756)]
+    df = spark.createDataFrame(rows, "x double, y double, crs int")
+    mx, my = crs.to_web_mercator(F.col("x"), F.col("y"), F.col("crs"))
+    expected = [(r.mx, r.my) for r in df.select(mx.alias("mx"), my.alias("my")).collect()]
+    got = [(r.x, r.y) for r in crs.reproject_to_web_mercator(df).select("x", "y").collect()]
+    assert got == expected
+    assert crs.reproject_to_web_mercator(df).columns == df.columns
