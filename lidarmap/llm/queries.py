@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lidarmap.llm import byte_pairs, packing, personal_data, quality, simhash, suffix_dedup
+from lidarmap.llm import (
+    byte_pairs,
+    license_scan,
+    neighbours,
+    packing,
+    personal_data,
+    quality,
+    sharding,
+    simhash,
+    suffix_dedup,
+    toxicity,
+)
 from lidarmap.llm.common import read_table, text_or_empty
 
 
@@ -82,3 +93,32 @@ def judge_quality(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     trusted = quality.trusted_documents(docs, read_table(spark, tables, "labels"))
     return quality.judge(docs, quality.ratio_weights(trusted, docs)).drop("text")
+
+
+def scan_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return license_scan.summarise_licenses(read_table(spark, tables, "documents"))
+
+
+def classify_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """How toxic every document is, by a classifier chain fitted on the labelled ones."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return toxicity.score_toxicity(docs, read_table(spark, tables, "labels")).drop("text")
+
+
+def search_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    vectors = read_table(spark, tables, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place in 24 shards of nearly equal bytes; equal texts stand together."""
+    text = text_or_empty()
+    docs = read_table(spark, tables, "documents").select(
+        "doc_id", F.crc32(text).alias("text_crc32"), F.octet_length(text).alias("n_bytes"), F.xxhash64("text").alias("text_key")
+    )
+    placed = sharding.shard(docs, F.col("n_bytes") + 8, F.col("text_key"), F.col("doc_id"), shards=24)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
