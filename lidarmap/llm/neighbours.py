@@ -99,7 +99,7 @@ def valid_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def nearest(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 12, hashes: int = 1, probes: int = 6
+    vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 8, hashes: int = 1, probes: int = 20
 ) -> DataFrame:
     """The ``k`` vectors found with the largest inner product with each query, but not the query's own row.
 
