@@ -11,9 +11,9 @@ length.
    can repeat in part. Their text is fetched, and sampled splitters range-partition
    them by the leading tokens of the anchored suffix.
 3. Each bucket sorts all strings of its segments by multikey quicksort; equal
-   strings end up side by side. An anchor with very many segments may lie across
-   buckets, so the first and last anchor of a bucket hand their distinct strings
-   on, and those are compared across the boundaries.
+   strings end up side by side. An anchor with more than ``PART`` different segments
+   is dealt over several buckets; these hand their distinct strings on, and those are
+   compared across the boundaries.
 
 Copies are folded before every shuffle, so a passage in a third of all documents
 costs one segment and not a task.
@@ -33,6 +33,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from lidarmap.llm.common import map_batches, stored, utf8_texts
 
 ANCHOR = 64
+PART = 16_384
 _POSITION_BITS = 24
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SPANS = "array<struct<start:long,end:long>>"
@@ -146,66 +147,57 @@ def sort_strings(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarra
     return equal, first, whole
 
 
-def _compare_buckets(length: int, most_strings: int = 1 << 21):
-    """A kernel over range partitions sorted by anchor: the repeated strings of single segments.
+def _compare_strings(rows: pa.Table, length: int) -> pa.RecordBatch:
+    """The repeated strings of single segments, in runs.
 
-    Rows with a ``string`` hash come from anchors at the partition's edges and are
-    still to be compared across them; ``first`` is null where only the hash counts.
+    Rows with a ``string`` hash come from anchors that are dealt over several buckets
+    and are still to be compared across them; ``first`` is null where only the hash counts.
     """
-    names = ["doc_id", "text_key", "first", "strings", "string"]
-
-    def compare(rows: pa.Table, edge: bool) -> pa.RecordBatch:
-        texts = rows["bytes"].to_pylist()
-        equal, is_first, whole = sort_strings(texts, length)
-        sizes = np.array([len(t) - length + 1 for t in texts])
-        row = np.repeat(np.arange(len(texts)), sizes)
-        at = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        single = (rows["copies"].to_numpy() == 1)[row]
-        hit = np.flatnonzero((equal > 1) & single)
-        cuts = np.flatnonzero((np.diff(row[hit]) != 0) | (np.diff(at[hit]) != 1)) + 1
-        begin, end = np.concatenate([[0], cuts]).astype(int), np.append(cuts, len(hit))
-        if not len(hit):
-            begin = end = np.zeros(0, int)
-        first = rows["first"].to_numpy()
-        taken, starts, counts = row[hit[begin]], at[hit[begin]], end - begin
-        place, string = first[taken] + starts, np.zeros(len(taken), np.int64)
-        known, hashed = np.ones(len(taken), bool), np.zeros(len(taken), bool)
-        if edge:
-            open_ = np.flatnonzero(is_first)
-            alone = (equal == 1) & single
-            taken = np.concatenate([taken, row[open_]])
-            place = np.concatenate([place, first[row[open_]] + at[open_]])
-            counts = np.concatenate([counts, np.ones(len(open_), int)])
-            string = np.concatenate([string, whole[open_].view(np.int64)])
-            known = np.concatenate([known, alone[open_]])
-            hashed = np.concatenate([hashed, np.ones(len(open_), bool)])
-        at_rows = pa.array(taken)
-        return pa.RecordBatch.from_arrays(
-            [rows["doc_id"].combine_chunks().take(at_rows), rows["text_key"].combine_chunks().take(at_rows),
-             pa.array(place, mask=~known), pa.array(counts), pa.array(string, mask=~hashed)],
-            names,
-        )
+    texts = rows["bytes"].to_pylist()
+    equal, is_first, whole = sort_strings(texts, length)
+    sizes = np.array([len(t) - length + 1 for t in texts])
+    row = np.repeat(np.arange(len(texts)), sizes)
+    at = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    single = (rows["copies"].to_numpy() == 1)[row]
+    first = rows["first"].to_numpy()
+
+    hit = np.flatnonzero((equal > 1) & single)
+    begin = np.flatnonzero(np.diff(row[hit], prepend=-1) | (np.diff(at[hit], prepend=-1) != 1))
+    strings = np.diff(np.append(begin, len(hit)))
+    dealt = np.flatnonzero(is_first & (rows["parts"].to_numpy() > 1)[row])
+    settled = (equal > 1) | ~single
+
+    taken = np.concatenate([hit[begin], dealt])
+    inside = np.arange(len(taken)) < len(begin)
+    source = pa.array(row[taken])
+    return pa.RecordBatch.from_arrays(
+        [
+            rows["doc_id"].combine_chunks().take(source),
+            rows["text_key"].combine_chunks().take(source),
+            pa.array(first[row[taken]] + at[taken], mask=~inside & settled[taken]),
+            pa.array(np.concatenate([strings, np.ones(len(dealt), int)])),
+            pa.array(whole[taken].view(np.int64), mask=inside),
+        ],
+        ["doc_id", "text_key", "first", "strings", "string"],
+    )
+
+
+def _compare_buckets(length: int, least_rows: int = 2048):
+    """A kernel over range partitions sorted by anchor and part; segments of one part are compared together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Whole anchors go together; one beyond ``most_strings`` is compared in parts, like one at an edge."""
-        held, opening = None, True
+        held: pa.Table | None = None
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            held = table if held is None else pa.concat_tables([held, table])
-            anchors = held["anchor"].to_numpy()
-            last = int(np.searchsorted(anchors, anchors[-1]))
-            if opening and last:
-                first = int(np.searchsorted(anchors, anchors[0], side="right"))
-                yield compare(held.slice(0, first), True)
-                held, last, opening = held.slice(first), last - first, False
-            if last and not opening:
-                yield compare(held.slice(0, last), False)
-                held = held.slice(last)
-            if held.num_rows * length > most_strings:
-                yield compare(held, True)
-                held, opening = None, True
+            for at in range(0, batch.num_rows, least_rows):
+                table = pa.Table.from_batches([batch.slice(at, least_rows)])
+                held = table if held is None else pa.concat_tables([held, table])
+                anchor, part = held["anchor"].to_numpy(), held["part"].to_numpy()
+                whole = int(((anchor != anchor[-1]) | (part != part[-1])).sum())
+                if whole >= least_rows:
+                    yield _compare_strings(held.slice(0, whole), length)
+                    held = held.slice(whole)
         if held is not None and held.num_rows:
-            yield compare(held, True)
+            yield _compare_strings(held, length)
 
     return run
 
@@ -227,8 +219,11 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     whole = segments.join(repeated, "segment").select("doc_id", "text_key", "first", "strings")
 
     partly = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.min("copies").alias("least")).where("n > 1 and least = 1")
-    wanted = distinct.join(partly.select("anchor"), "anchor")
+    parts = partly.select("anchor", F.ceil(F.col("n") / PART).alias("parts"))
+    part = F.pmod(F.xxhash64("segment"), "parts").alias("part")
+    wanted = distinct.join(parts, "anchor").select("*", part)
     kind = docs.schema["doc_id"].dataType
+    carried = ["first", "anchor", "part", "parts", "copies"]
 
     def fetch(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, found, texts = [], [], []
@@ -240,17 +235,17 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         taken = pa.array(rows, pa.int64())
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(taken), batch.column("text_key").take(taken),
-             *[pa.array([p[n] for p in found], pa.int64()) for n in ("first", "anchor", "copies")],
+             *[pa.array([p[n] for p in found], pa.int64()) for n in carried],
              pa.array(texts, pa.binary())],
-            ["doc_id", "text_key", "first", "anchor", "copies", "bytes"],
+            ["doc_id", "text_key", *carried, "bytes"],
         )
 
     keys = [StructField("doc_id", kind), StructField("text_key", LongType())]
-    longs = [StructField(n, LongType()) for n in ("first", "anchor", "copies")]
+    longs = [StructField(n, LongType()) for n in carried]
     texts = map_batches(
-        _with_places(docs, wanted, ["first", "strings", "anchor", "copies"]), fetch, StructType([*keys, *longs, StructField("bytes", BinaryType())])
+        _with_places(docs, wanted, ["strings", *carried]), fetch, StructType([*keys, *longs, StructField("bytes", BinaryType())])
     )
-    buckets = texts.repartitionByRange("anchor", "text_key", "first").sortWithinPartitions("anchor", "text_key", "first")
+    buckets = texts.repartitionByRange("anchor", "part").sortWithinPartitions("anchor", "part")
     compared = stored(
         buckets.mapInArrow(_compare_buckets(length), StructType([*keys, *[StructField(n, LongType()) for n in ("first", "strings", "string")]])),
         "compared-segments",
