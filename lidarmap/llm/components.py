@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         summary = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "component"))).first()
-        if summary == before:
+        if not summary[0] or summary == before:
             return stars
         before = summary
         both = stars.union(stars.select("component", "node")).toDF("node", "other")

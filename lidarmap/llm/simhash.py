@@ -79,50 +79,51 @@ def _near(a: str, b: str, max_bits: int) -> Column:
 
 
 def link_fingerprints(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
-    """``node`` and ``component`` of the fingerprints (column ``bits``, distinct) that have another within ``max_bits``.
+    """``node`` and ``component`` of fingerprints (column ``bits``, distinct) linked within ``max_bits``.
 
-    Fingerprints are linked through chains; ``component`` is the smallest, as a
-    signed integer. Those without a partner are left out.
+    Fingerprints are linked through chains; ``component`` is the smallest of them, as
+    a signed integer.
     """
     index = distinct.select("bits", F.explode(signatures(F.col("bits"), max_bits)).alias("signature"))
-    shared = stored(
+    # Up to three members follow from an aggregate alone, and most signatures have no more.
+    shared = (
         index.groupBy("signature")
-        .agg(
-            F.count("*").alias("members"),
-            F.min("bits").alias("low"),
-            F.max("bits").alias("high"),
-            F.min_by("bits", F.hash("bits")).alias("any"),
-        )
-        .where("members > 1"),
-        "signatures",
+        .agg(F.count("*").alias("members"), F.min("bits").alias("low"), F.max("bits").alias("high"), F.bit_xor("bits").alias("all"))
+        .where("members > 1")
+        .withColumn("third", F.when(F.col("members") == 3, F.col("all").bitwiseXOR(F.col("low")).bitwiseXOR(F.col("high"))))
     )
-    with_some = (
-        index.join(shared, "signature")
-        .select("bits", F.explode(F.array("low", "high", "any")).alias("other"))
-        .where((F.col("bits") != F.col("other")) & _near("bits", "other", max_bits))
+    sides = [("low", "high"), ("low", "third"), ("high", "third")]
+    near = {pair: F.coalesce(_near(*pair, max_bits), F.lit(False)) for pair in sides}
+    shared = stored(shared.where(near[sides[0]] | near[sides[1]] | near[sides[2]] | (F.col("members") > 3)), "signatures")
+    pairs = F.array(*[F.when(near[a, b], F.struct(F.col(a).alias("a"), F.col(b).alias("b"))) for a, b in sides])
+    links = shared.select(F.inline(F.array_compact(pairs)))
+
+    crowded = stored(shared.where("members > 3").select("signature"), "crowded-signatures")
+    members = stored(index.join(crowded, "signature"), "crowded-members")
+    some = members.groupBy("signature").agg(
+        F.min("bits").alias("low"), F.max("bits").alias("high"), F.min_by("bits", F.hash("bits")).alias("any")
     )
-    first = connected_components(with_some.select(F.col("bits").alias("a"), F.col("other").alias("b")))
-
-    # Up to three members have all been compared with each other.
-    crowded = shared.where("members > 3").select("signature")
+    with_some = members.join(some, "signature").select("bits", F.explode(F.array("low", "high", "any")).alias("other"))
+    with_some = with_some.where((F.col("bits") != F.col("other")) & _near("bits", "other", max_bits)).distinct()
+    first = connected_components(links.union(with_some))
     placed = distinct.join(first.withColumnRenamed("node", "bits"), "bits", "left").select(
         "bits", F.coalesce("component", "bits").alias("component")
     )
-    members = placed.select("*", F.explode(signatures(F.col("bits"), max_bits)).alias("signature"))
-    members = members.join(crowded, "signature")
+
+    members = stored(members.join(placed, "bits"), "placed-members")
     mixed = (
         members.groupBy("signature")
         .agg(F.mode("component").alias("main"), F.min("component").alias("a"), F.max("component").alias("b"))
         .where("a != b")
         .select("signature", "main")
     )
-    members = stored(members.join(mixed, "signature"), "members")
+    members = members.join(mixed, "signature")
     apart = members.where("component != main").select(
-        "signature", F.col("bits").alias("apart_bits"), F.col("component").alias("a")
+        F.col("signature").alias("at"), F.col("bits").alias("apart_bits"), F.col("component").alias("a")
     )
     across = apart.join(
         members.withColumnRenamed("component", "b"),
-        [apart["signature"] == members["signature"], F.col("a") != F.col("b"), _near("apart_bits", "bits", max_bits)],
+        [F.col("at") == F.col("signature"), F.col("a") != F.col("b"), _near("apart_bits", "bits", max_bits)],
     )
     second = connected_components(across.select("a", "b"))
     merged = placed.join(second.withColumnRenamed("component", "root"), F.col("component") == F.col("node"), "left")
