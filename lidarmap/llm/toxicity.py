@@ -13,7 +13,7 @@ The models are fitted on a sample of labelled documents whose size is bounded by
 from __future__ import annotations
 
 import re
-from collections import Counter
+import zlib
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -27,6 +27,7 @@ from lidarmap.llm.common import map_batches
 
 _WORD = re.compile(r"[^\W_]+")
 BEGINNINGS = (4, 5, 7)
+BUCKETS = 1 << 20
 
 
 def features(text: str) -> set[str]:
@@ -56,58 +57,76 @@ class Link:
         return float(1 / (1 + np.exp(-score)))
 
 
-def fit_link(
-    texts: list[set[str]], labels: np.ndarray, before: np.ndarray, max_features: int = 2000, steps: int = 300
-) -> Link:
-    """Fit one category on the features that set its documents apart most.
-
-    Features in fewer than five documents are left out. Weights are shrunk towards zero.
-    """
-    total = Counter(f for found in texts for f in found)
-    positive = Counter(f for found, label in zip(texts, labels, strict=True) if label for f in found)
-    share = labels.mean()
-    names = [f for f, n in total.items() if n >= 5]
-    counts = np.array([total[f] for f in names], float)
-    apart = np.array([positive[f] for f in names]) - counts * share
-    apart = np.abs(apart) / np.sqrt(counts * share * (1 - share) + 1e-9)
-    order = sorted(np.flatnonzero(apart > 3), key=lambda i: (-apart[i], names[i]))[:max_features]
-    place = {names[i]: k for k, i in enumerate(order)}
-    rows, columns = [], []
-    for row, found in enumerate(texts):
-        hit = sorted(place[f] for f in found & place.keys())
-        rows += [row] * len(hit)
-        columns += hit
-    rows, columns, width = np.array(rows, int), np.array(columns, int), len(place)
-    weights, speed = np.zeros(width + before.shape[1] + 1), np.zeros(width + before.shape[1] + 1)
-    squares = np.full(len(weights), 1e-8)
-    for _ in range(steps):
-        score = np.bincount(rows, weights[columns], len(texts)) + before @ weights[width:-1] + weights[-1]
-        error = (1 / (1 + np.exp(-score)) - labels) / len(texts)
-        slope = np.concatenate([np.bincount(columns, error[rows], width), error @ before, [error.sum()]])
-        slope[:-1] += 1e-4 * weights[:-1]
-        squares = 0.99 * squares + 0.01 * slope**2
-        speed = 0.9 * speed + 0.1 * slope / np.sqrt(squares)
-        weights -= 0.05 * speed
-    found = {name: float(weights[k]) for name, k in place.items()}
-    return Link(float(weights[-1]), found, weights[width:-1].tolist())
+class Sample:
+    """Labelled texts as pairs of a row and a feature's bucket, which take little memory."""
+
+    def __init__(self, texts: list[str]):
+        found = [np.array([self.bucket(f) for f in features(text)], np.int32) for text in texts]
+        self.size = len(texts)
+        self.rows = np.repeat(np.arange(self.size, dtype=np.int32), [len(f) for f in found])
+        self.columns = np.concatenate([*found, np.zeros(0, np.int32)])
+
+    @staticmethod
+    def bucket(feature: str) -> int:
+        return zlib.crc32(feature.encode()) % BUCKETS
+
+    def fit(
+        self, labels: np.ndarray, before: np.ndarray, learn: np.ndarray, max_features: int = 2000, steps: int = 300
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Weights of all buckets, and those of the earlier categories with the bias at the end.
+
+        Fitted on the rows where ``learn`` is true and on the features that set the
+        category apart most; those in fewer than five texts are left out.
+        """
+        used = learn[self.rows]
+        rows, columns = self.rows[used], self.columns[used]
+        share = labels[learn].mean()
+        counts = np.bincount(columns, minlength=BUCKETS)
+        apart = np.abs(np.bincount(columns, labels[rows], BUCKETS) - counts * share)
+        apart /= np.sqrt(counts * share * (1 - share) + 1e-9)
+        apart[(counts < 5) | (apart <= 3)] = 0
+        chosen = np.argsort(-apart, kind="stable")[: min(max_features, np.count_nonzero(apart))]
+        place = np.full(BUCKETS, -1)
+        place[chosen] = np.arange(len(chosen))
+        used = place[columns] >= 0
+        rows, columns, width = rows[used], place[columns[used]], len(chosen)
+        weights, speed = np.zeros(width + before.shape[1] + 1), np.zeros(width + before.shape[1] + 1)
+        squares = np.full(len(weights), 1e-8)
+        for _ in range(steps):
+            score = np.bincount(rows, weights[columns], self.size) + before @ weights[width:-1] + weights[-1]
+            error = np.where(learn, 1 / (1 + np.exp(-score)) - labels, 0) / learn.sum()
+            slope = np.concatenate([np.bincount(columns, error[rows], width), error @ before, [error.sum()]])
+            slope[:-1] += 1e-4 * weights[:-1]
+            squares = 0.99 * squares + 0.01 * slope**2
+            speed = 0.9 * speed + 0.1 * slope / np.sqrt(squares)
+            weights -= 0.05 * speed
+        wide = np.zeros(BUCKETS)
+        wide[chosen] = weights[:width]
+        return wide, weights[width:]
+
+    def predict(self, wide: np.ndarray, rest: np.ndarray, before: np.ndarray) -> np.ndarray:
+        score = np.bincount(self.rows, wide[self.columns], self.size) + before @ rest[:-1] + rest[-1]
+        return 1 / (1 + np.exp(-score))
 
 
 def fit_chain(texts: list[str], labels: np.ndarray, folds: int = 3) -> list[Link]:
     """Fit a chain on texts and a 0/1 column of labels for each category, in order."""
-    found = [features(text) for text in texts]
+    sample = Sample(texts)
     fold = np.arange(len(texts)) % folds
-    before, chain = np.zeros((len(texts), 0)), []
+    before, fitted = np.zeros((len(texts), 0)), []
     for category in labels.T:
-        chain.append(fit_link(found, category, before))
-        if len(chain) == labels.shape[1]:
-            break
+        fitted.append(sample.fit(category, before, fold >= 0))
         unseen = np.zeros(len(texts))
-        for k in range(folds):
-            learn = np.flatnonzero(fold != k)
-            link = fit_link([found[i] for i in learn], category[learn], before[learn])
-            for i in np.flatnonzero(fold == k):
-                unseen[i] = link.probability(found[i], before[i].tolist())
+        for k in range(folds if len(texts) > folds else 0):
+            unseen[fold == k] = sample.predict(*sample.fit(category, before, fold != k), before)[fold == k]
         before = np.column_stack([before, unseen])
+    chain = [Link(float(rest[-1]), {}, rest[:-1].tolist()) for _, rest in fitted]
+    for text in texts:
+        for feature in features(text):
+            bucket = sample.bucket(feature)
+            for link, (wide, _) in zip(chain, fitted, strict=True):
+                if wide[bucket]:
+                    link.weights[feature] = float(wide[bucket])
     return chain
 
 
@@ -144,7 +163,7 @@ def score(docs: DataFrame, chain: list[Link], categories: list[str]) -> DataFram
     return map_batches(docs, kernel, StructType([*docs.schema.fields, *[StructField(a, DoubleType()) for a in added]]))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, threshold: float = 0.4) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, threshold: float = 0.5) -> DataFrame:
     """Add ``p_unfit``, ``p_toxic`` and ``toxic`` (the latter probability exceeds ``threshold``) to every document.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``, each 0 or 1. The first
