@@ -8,8 +8,9 @@ signatures are joined, and the candidates' distance is checked.
 
 Copies are folded first: only distinct fingerprints are indexed. A dense cluster
 of near copies shares signatures by the thousand, so pairs are never listed within
-a signature. Its members are first compared with a few representatives; only
-members that this leaves in another component are compared with the others.
+a signature. Fingerprints that share a whole segment are first compared with a few
+representatives; after that, only members of a signature that lie outside its main
+component are compared with the others.
 """
 
 from __future__ import annotations
@@ -62,14 +63,15 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     return map_batches(rows, kernel, f"doc_id {kind}, text_key long, bits long")
 
 
+def _bounds(max_bits: int) -> list[tuple[int, int]]:
+    """First and last bit, end exclusive, of the segments."""
+    cuts = np.linspace(0, 64, max_bits // 2 + 2).round().astype(int).tolist()
+    return list(zip(cuts[:-1], cuts[1:], strict=True))
+
+
 def signatures(bits: Column, max_bits: int) -> Column:
     """One signature for every bit of the fingerprint: its segment without that bit."""
-    bounds = np.linspace(0, 64, max_bits // 2 + 2).round().astype(int).tolist()
-    masks = [
-        ((1 << high) - (1 << low)) & ~(1 << bit)
-        for low, high in zip(bounds[:-1], bounds[1:], strict=True)
-        for bit in range(low, high)
-    ]
+    masks = [((1 << high) - (1 << low)) & ~(1 << bit) for low, high in _bounds(max_bits) for bit in range(low, high)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     return F.array(*[F.xxhash64(F.lit(k), bits.bitwiseAND(F.lit(m).cast("long"))) for k, m in enumerate(signed)])
 
@@ -78,55 +80,70 @@ def _near(a: str, b: str, max_bits: int) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
 
 
+def _same_segment(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Links between fingerprints that share a whole segment and three members of each such group."""
+    bounds = _bounds(max_bits)
+    whole = [F.xxhash64(F.lit(low), F.shiftrightunsigned(F.shiftleft("bits", 64 - high), 64 - high + low)) for low, high in bounds]
+    index = distinct.select("bits", F.explode(F.array(*whole)).alias("segment"))
+    some = (
+        index.groupBy("segment")
+        .agg(F.count("*").alias("n"), F.min("bits").alias("low"), F.max("bits").alias("high"), F.min_by("bits", F.hash("bits")).alias("any"))
+        .where("n > 1")
+    )
+    with_some = index.join(some, "segment").select("bits", F.explode(F.array("low", "high", "any")).alias("other"))
+    links = with_some.where((F.col("bits") != F.col("other")) & _near("bits", "other", max_bits))
+    return links.distinct().toDF("a", "b")
+
+
 def link_fingerprints(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
     """``node`` and ``component`` of fingerprints (column ``bits``, distinct) linked within ``max_bits``.
 
     Fingerprints are linked through chains; ``component`` is the smallest of them, as
     a signed integer.
     """
-    index = distinct.select("bits", F.explode(signatures(F.col("bits"), max_bits)).alias("signature"))
+    first = connected_components(_same_segment(distinct, max_bits)).withColumnRenamed("node", "bits")
+    placed = distinct.join(first, "bits", "left").select("bits", F.coalesce("component", "bits").alias("component"))
+    sizes = placed.groupBy("component").agg(F.count("*").alias("size"))
+    placed = materialize(placed.join(sizes, "component").select("bits", "component", "size"))
+
+    # What is still to be compared are signatures whose members lie in different components.
     # Up to three members follow from an aggregate alone, and most signatures have no more.
-    shared = (
+    index = placed.select("*", F.explode(signatures(F.col("bits"), max_bits)).alias("signature"))
+    third = F.col("all").bitwiseXOR(F.col("low")).bitwiseXOR(F.col("high"))
+    mixed = (
         index.groupBy("signature")
-        .agg(F.count("*").alias("members"), F.min("bits").alias("low"), F.max("bits").alias("high"), F.bit_xor("bits").alias("all"))
-        .where("members > 1")
-        .withColumn("third", F.when(F.col("members") == 3, F.col("all").bitwiseXOR(F.col("low")).bitwiseXOR(F.col("high"))))
+        .agg(
+            F.count("*").alias("members"),
+            F.min("bits").alias("low"),
+            F.max("bits").alias("high"),
+            F.bit_xor("bits").alias("all"),
+            F.min("component").alias("a"),
+            F.max("component").alias("b"),
+            F.max_by("component", "size").alias("main"),
+        )
+        .where("a != b")
+        .withColumn("third", F.when(F.col("members") == 3, third))
     )
     sides = [("low", "high"), ("low", "third"), ("high", "third")]
     near = {pair: F.coalesce(_near(*pair, max_bits), F.lit(False)) for pair in sides}
-    shared = stored(shared.where(near[sides[0]] | near[sides[1]] | near[sides[2]] | (F.col("members") > 3)), "signatures")
+    mixed = stored(mixed.where(near[sides[0]] | near[sides[1]] | near[sides[2]] | (F.col("members") > 3)), "signatures")
     pairs = F.array(*[F.when(near[a, b], F.struct(F.col(a).alias("a"), F.col(b).alias("b"))) for a, b in sides])
-    links = shared.select(F.inline(F.array_compact(pairs)))
-
-    crowded = stored(shared.where("members > 3").select("signature"), "crowded-signatures")
-    members = stored(index.join(crowded, "signature"), "crowded-members")
-    some = members.groupBy("signature").agg(
-        F.min("bits").alias("low"), F.max("bits").alias("high"), F.min_by("bits", F.hash("bits")).alias("any")
-    )
-    with_some = members.join(some, "signature").select("bits", F.explode(F.array("low", "high", "any")).alias("other"))
-    with_some = with_some.where((F.col("bits") != F.col("other")) & _near("bits", "other", max_bits)).distinct()
-    first = connected_components(links.union(with_some))
-    placed = distinct.join(first.withColumnRenamed("node", "bits"), "bits", "left").select(
-        "bits", F.coalesce("component", "bits").alias("component")
+    links = mixed.select(F.inline(F.array_compact(pairs)))
+
+    # In a larger group, members outside its main component are compared with all others.
+    crowded = stored(mixed.where("members > 3").select(F.col("signature").alias("at"), "main"), "crowded-signatures")
+    apart = index.join(crowded, [F.col("signature") == F.col("at"), F.col("component") != F.col("main")])
+    apart = stored(apart.select("at", F.col("bits").alias("a"), F.col("component").alias("a_component")), "apart")
+    across = index.join(
+        apart,
+        [F.col("signature") == F.col("at"), F.col("component") != F.col("a_component"), _near("a", "bits", max_bits)],
     )
+    links = links.union(across.select("a", "bits"))
 
-    members = stored(members.join(placed, "bits"), "placed-members")
-    mixed = (
-        members.groupBy("signature")
-        .agg(F.mode("component").alias("main"), F.min("component").alias("a"), F.max("component").alias("b"))
-        .where("a != b")
-        .select("signature", "main")
-    )
-    members = members.join(mixed, "signature")
-    apart = members.where("component != main").select(
-        F.col("signature").alias("at"), F.col("bits").alias("apart_bits"), F.col("component").alias("a")
-    )
-    across = apart.join(
-        members.withColumnRenamed("component", "b"),
-        [F.col("at") == F.col("signature"), F.col("a") != F.col("b"), _near("apart_bits", "bits", max_bits)],
-    )
-    second = connected_components(across.select("a", "b"))
-    merged = placed.join(second.withColumnRenamed("component", "root"), F.col("component") == F.col("node"), "left")
+    named = placed.select(F.col("bits").alias("a"), F.col("component").alias("from"))
+    links = links.join(named, "a").join(named.toDF("b", "to"), "b").select(F.col("from").alias("a"), F.col("to").alias("b"))
+    second = connected_components(links).withColumnRenamed("component", "root")
+    merged = placed.join(second, F.col("component") == F.col("node"), "left")
     return merged.select(F.col("bits").alias("node"), F.coalesce("root", "component").alias("component"))
 
 
