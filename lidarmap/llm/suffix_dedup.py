@@ -36,7 +36,6 @@ ANCHOR = 64
 PART = 16_384
 _POSITION_BITS = 24
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_SPANS = "array<struct<start:long,end:long>>"
 
 
 def _words(text: np.ndarray) -> np.ndarray:
@@ -101,14 +100,14 @@ def _segments(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _with_places(docs: DataFrame, places: DataFrame, names: list[str]) -> DataFrame:
-    """Documents with the list of their rows in ``places`` (null without any).
+    """Documents with the list of their rows in ``places`` as ``_places`` (null without any).
 
     The documents are partitioned first and alike on every call, so that Spark
     shuffles their text once for all uses in a plan.
     """
-    listed = places.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(*names)).alias("places"))
-    same = docs["doc_id"].eqNullSafe(listed["doc_id"]) & (docs["text_key"] == listed["text_key"])
-    return docs.join(listed, same, "left").select(docs["*"], "places")
+    listed = places.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(*names)).alias("_places"))
+    same = docs["doc_id"].eqNullSafe(listed["doc_id"]) & (docs["_text_key"] == listed["text_key"])
+    return docs.join(listed, same, "left").select(docs["*"], "_places")
 
 
 def sort_strings(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -205,7 +204,7 @@ def _compare_buckets(length: int, least_rows: int = 2048):
 def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """Bytes covered by a ``length``-byte string that also starts elsewhere in the corpus.
 
-    ``docs`` has ``doc_id``, ``text_key`` and ``text``. Returns ``doc_id``,
+    ``docs`` has ``doc_id``, ``_text_key`` (a hash of the text) and ``text``. Returns ``doc_id``,
     ``text_key``, ``first`` and ``strings``: so many repeated strings start at
     ``first`` and the places after it. Overlapping strings of one document count.
     """
@@ -227,14 +226,14 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 
     def fetch(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, found, texts = [], [], []
-        for row, (text, places) in enumerate(zip(utf8_texts(batch.column("text")), batch.column("places").to_pylist(), strict=True)):
+        for row, (text, places) in enumerate(zip(utf8_texts(batch.column("text")), batch.column("_places").to_pylist(), strict=True)):
             for p in places or ():
                 rows.append(row)
                 found.append(p)
                 texts.append(text[p["first"] : p["first"] + p["strings"] + length - 1])
         taken = pa.array(rows, pa.int64())
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(taken), batch.column("text_key").take(taken),
+            [batch.column("doc_id").take(taken), batch.column("_text_key").take(taken),
              *[pa.array([p[n] for p in found], pa.int64()) for n in carried],
              pa.array(texts, pa.binary())],
             ["doc_id", "text_key", *carried, "bytes"],
@@ -295,13 +294,13 @@ def remove_repeats(docs: DataFrame, length: int = 400, whole_characters: bool =
     """
     added = ["kept", "n_removed", "n_spans"]
     docs = docs.drop(*added)
-    slim = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    slim = docs.select("doc_id", F.xxhash64("text").alias("_text_key"), "text")
     spans = repeated_spans(slim, length)
-    keyed = docs.withColumn("text_key", F.xxhash64("text")) if docs.columns != ["doc_id", "text"] else slim
+    keyed = docs.withColumn("_text_key", F.xxhash64("text")) if docs.columns != ["doc_id", "text"] else slim
     names = docs.columns
 
     def kernel(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts, places = utf8_texts(batch.column("text")), batch.column("places").to_pylist()
+        texts, places = utf8_texts(batch.column("text")), batch.column("_places").to_pylist()
         cut = [cut_spans(t, p or [], length, whole_characters) for t, p in zip(texts, places, strict=True)]
         kept, removed, runs = zip(*cut, strict=True)
         return pa.RecordBatch.from_arrays(
