@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lidarmap.functions.grid import HALF_WORLD, TILE_SIZE, cell_size
+from lidarmap.session import broadcast_if_small, materialize
 
 CELLS_PER_TILE = TILE_SIZE * TILE_SIZE
 TILE_KEY = ["layer", "zoom", "tile_col", "tile_row"]
@@ -107,21 +108,20 @@ def downsample(cells: DataFrame) -> DataFrame:
 def build_pyramid(cells: DataFrame, from_zoom: int = 18, to_zoom: int = 0) -> DataFrame:
     """The base cells and every coarser level down to ``to_zoom``, each from the one below.
 
-    The levels form one plan: each level's aggregate reads the previous one,
-    and Spark reuses every level's shuffle for all the levels above it, so the
-    whole pyramid is computed in one job without recomputing any level.
+    Each level is materialized once and the next one starts from it, so no
+    level is computed twice.
     """
     level = cells.where(F.col("zoom") == from_zoom).select("layer", "zoom", "gx", "gy", "v")
     out = level
     for _ in range(from_zoom - 1, to_zoom - 1, -1):
-        level = downsample(level)
+        level = materialize(downsample(level))
         out = out.unionByName(level)
     return out
 
 
 def layer_histogram(cells: DataFrame, buckets: int = 20) -> DataFrame:
     """Equal-width histogram of each layer's values; only non-empty buckets have rows."""
-    stats = cells.groupBy("layer").agg(F.min("v").alias("lo_v"), F.max("v").alias("hi_v"))
+    stats = broadcast_if_small(cells.groupBy("layer").agg(F.min("v").alias("lo_v"), F.max("v").alias("hi_v")))
     w = (F.col("hi_v") - F.col("lo_v")) / F.lit(float(buckets))
     bucket = F.when(F.col("hi_v") == F.col("lo_v"), F.lit(0)).otherwise(
         F.least(F.lit(buckets - 1), F.floor((F.col("v") - F.col("lo_v")) / w))
@@ -153,7 +153,7 @@ def adaptive_histogram(cells: DataFrame, buckets: int = 20, accuracy: int = 1000
     from pyspark.sql import Window
 
     probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
-    cuts = cells.groupBy("layer").agg(F.percentile_approx("v", probs, accuracy).alias("cuts"))
+    cuts = broadcast_if_small(cells.groupBy("layer").agg(F.percentile_approx("v", probs, accuracy).alias("cuts")))
     group = F.size(F.filter("cuts", lambda c: c < F.col("v")))
     grouped = (
         cells.select("layer", "v").join(cuts, "layer")
@@ -242,12 +242,3 @@ def tile_coverage(tiles: DataFrame) -> DataFrame:
         *[F.first(c).alias(c) for c in ("data_cells", "null_cells", "nan_cells", "min_v", "max_v", "mean_v")],
         F.count(F.lit(1)).alias("copies"),
     ).withColumn("mean_v", F.when(F.col("data_cells") > 0, F.col("mean_v")))
-
-
-def cell_centers(cells: DataFrame, zoom: int) -> DataFrame:
-    """Add the Web Mercator centre (cx, cy) of each cell at ``zoom``."""
-    c = cell_size(zoom)
-    return cells.withColumns({
-        "cx": F.lit(-HALF_WORLD) + (F.col("gx") + 0.5) * F.lit(c),
-        "cy": F.lit(HALF_WORLD) - (F.col("gy") + 0.5) * F.lit(c),
-    })

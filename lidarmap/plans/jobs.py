@@ -37,6 +37,7 @@ def ingest_survey(
     Each level is written in Z-order and fails if it already exists. An empty
     layer is an error and writes no level.
     """
+    C.require_new_levels(spark, catalog, layer, list(range(BASE_ZOOM + 1)))
     store = f"{catalog}/survey-points"
     point_store.upsert_deliveries(spark, headers, points, store)
     stored = point_store.read_points(spark, store)

@@ -163,8 +163,3 @@ def points_in_extent(
 def merge_coincident_points(spark: SparkSession, tables: str, min_points: int = 3) -> DataFrame:
     """Distinct map positions after dropping sparse tiles, keeping the lowest z."""
     return P.merge_dense_points(_tiled(spark, tables), min_points)
-
-
-def mercator_of(df: DataFrame) -> DataFrame:
-    """Reproject a decoded point table (with crs, x, y) to Web Mercator in place."""
-    return reproject_to_web_mercator(df)

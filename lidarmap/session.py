@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -18,8 +19,6 @@ _DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Tiles are 512 KiB each: keep Arrow batches of tiles small.
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
@@ -42,7 +41,6 @@ def configure(spark: SparkSession) -> None:
     for key in (
         "spark.sql.session.timeZone",
         "spark.sql.sources.partitionOverwriteMode",
-        "spark.sql.execution.arrow.maxRecordsPerBatch",
     ):
         spark.conf.set(key, _DEFAULTS[key])
 
@@ -74,6 +72,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """Materialize a table of one short row per layer, and broadcast it if it has at most ``max_rows``.
+
+    A join on the layer alone would otherwise send a whole layer to one task.
+    """
+    df = materialize(df)
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder."""
     shared_dir(df.sparkSession)

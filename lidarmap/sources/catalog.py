@@ -96,10 +96,6 @@ def read_metadata(spark: SparkSession, catalog: str) -> DataFrame:
     return _read(spark, f"{catalog}/metadata", METADATA_SCHEMA).select(*cols)
 
 
-def level_exists(spark: SparkSession, catalog: str, layer: str, zoom: int) -> bool:
-    return read_layer(spark, catalog, layer, zoom).limit(1).count() > 0
-
-
 def list_layers(spark: SparkSession, catalog: str) -> DataFrame:
     """Stored layer names with their zoom levels, from the level metadata."""
     md = read_metadata(spark, catalog)
@@ -124,17 +120,16 @@ def _prepare(tiles: DataFrame, layer: str) -> DataFrame:
     )
 
 
-def _reads_catalog(tiles: DataFrame, catalog: str) -> bool:
-    root = f"{catalog.rstrip('/')}/tiles/"
-    return any(root in f for f in tiles.inputFiles())
-
-
 def _write_levels(spark: SparkSession, tiles: DataFrame, catalog: str, layer: str, zooms: list[int], mode: str) -> list[int]:
     """Write the levels ``zooms`` of ``tiles`` (one job), then their metadata (one more)."""
     tiles = tiles.where(F.col("zoom").isin(zooms))
-    if mode == "overwrite" and _reads_catalog(tiles, catalog):
-        # Levels computed from the catalog they replace are frozen first.
+    if mode == "overwrite":
+        # Levels may be computed from the catalog they replace, so they are frozen first. An
+        # overwrite leaves levels without new tiles as they were, so those are refused.
         tiles = materialize(tiles)
+        missing = set(zooms) - {r.zoom for r in tiles.select(F.col("zoom").cast("int")).distinct().collect()}
+        if missing:
+            raise EmptyLevelError(f"layer {layer!r} has no tiles to store at zooms {sorted(missing)}")
     (_prepare(tiles, layer).write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy("layer", "zoom").parquet(f"{catalog}/tiles"))
     # Metadata is computed from the levels as stored, and written after them.
@@ -149,11 +144,16 @@ def _write_levels(spark: SparkSession, tiles: DataFrame, catalog: str, layer: st
     return zooms
 
 
-def write_levels(spark: SparkSession, tiles: DataFrame, catalog: str, layer: str, zooms: list[int]) -> None:
-    """Store several levels of a layer (``tiles`` carry their zoom); fails, touching nothing, if any exists."""
+def require_new_levels(spark: SparkSession, catalog: str, layer: str, zooms: list[int]) -> None:
+    """Fail if the catalog already holds any of the levels."""
     existing = read_tiles(spark, catalog).where((F.col("layer") == layer) & F.col("zoom").isin(zooms))
     if existing.limit(1).count() > 0:
         raise LevelExistsError(f"layer {layer!r} already has some of zooms {zooms} in {catalog}")
+
+
+def write_levels(spark: SparkSession, tiles: DataFrame, catalog: str, layer: str, zooms: list[int]) -> None:
+    """Store several levels of a layer (``tiles`` carry their zoom); fails, touching nothing, if any exists."""
+    require_new_levels(spark, catalog, layer, zooms)
     _write_levels(spark, tiles, catalog, layer, zooms, "append")
 
 

@@ -159,25 +159,41 @@ def _crs_from_vlrs(head: bytes, header_size: int, n_vlr: int) -> tuple[int | Non
     return epsg, wkt
 
 
+def _read_head(file, length: int) -> bytes:
+    """A file's header followed by its CRS records only, however many others stand between them."""
+    head = file.read_at(min(length, 375), 0)
+    if head[:4] != b"LASF" or len(head) < 104:
+        return head
+    header_size, data_offset, n_vlr = struct.unpack_from("<HII", head, 94)
+    found, pos = [], header_size
+    for _ in range(n_vlr):
+        if pos + VLR_HEADER_SIZE > min(length, data_offset):
+            break
+        vlr = file.read_at(VLR_HEADER_SIZE, pos)
+        (size,) = struct.unpack_from("<H", vlr, 20)
+        if _text(vlr[2:18]) == "LASF_Projection":
+            found.append(vlr + (file.read_at(size, pos + VLR_HEADER_SIZE) if size else b""))
+        pos += VLR_HEADER_SIZE + size
+    short = bytearray(head[:header_size])
+    struct.pack_into("<I", short, 100, len(found))
+    return bytes(short) + b"".join(found)
+
+
 def _header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Arrow kernel: one header row per listed file."""
     for batch in batches:
         rows = []
         for path, length in zip(batch.column("path").to_pylist(), batch.column("length").to_pylist()):
             with _open(path) as f:
-                head = f.read_at(min(length, 375), 0)
-                if len(head) >= 100:
-                    (data_offset,) = struct.unpack_from("<I", head, 96)
-                    if len(head) < min(length, data_offset) and data_offset < (1 << 24):
-                        head = f.read_at(min(length, data_offset), 0)
+                head = _read_head(f, length)
             row = parse_header(head, length)
             row["path"] = path
             rows.append(row)
         yield pa.RecordBatch.from_pylist(rows, schema=HEADER_SCHEMA)
 
 
-def list_las_files(spark: SparkSession, folder: str, pattern: str = "*.[lL][aA][sS]") -> DataFrame:
-    """Paths and sizes of the LAS files under ``folder`` (contents are not read)."""
+def list_las_files(spark: SparkSession, folder: str, pattern: str = "*.[lL][aA][sSzZ]") -> DataFrame:
+    """Paths and sizes of the LAS files, compressed ones too, under ``folder`` (contents are not read)."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(folder))
     return files.select("path", "length")
@@ -265,14 +281,12 @@ def read_las_file_points(headers: DataFrame, split_bytes: int = 64 << 20, parall
     """Every point record of the readable files in ``headers``, raw fields and scaled x, y, z.
 
     The record ranges are hash-partitioned into an explicit number of
-    partitions (by default one per range, capped at four per core), so the
-    tiny split rows are not coalesced into a single task.
+    partitions (by default one per range), so the tiny split rows are not
+    coalesced into a single task.
     """
     splits = record_splits(headers, split_bytes)
-    spark = headers.sparkSession
     if parallelism is None:
-        n = splits.count()
-        parallelism = max(1, min(n, 4 * spark.sparkContext.defaultParallelism))
+        parallelism = max(1, splits.count())
     spread = splits.repartition(parallelism, "path", "start")
     return spread.mapInArrow(_point_batches, SPARK_POINT_SCHEMA)
 
@@ -296,5 +310,6 @@ def read_las_files(
     if strict:
         bad = unreadable_files(headers)
         if bad:
-            raise ValueError("unreadable LAS files: " + ", ".join(f"{p} ({r})" for p, r in bad))
+            total = headers.where(F.col("reason").isNotNull()).count()
+            raise ValueError(f"{total} unreadable LAS files, among them " + ", ".join(f"{p} ({r})" for p, r in bad))
     return headers, read_las_file_points(headers, split_bytes)

@@ -32,7 +32,8 @@ COUNTS_SCHEMA = "layer string, zoom int, tile_col bigint, tile_row bigint, windo
 def classify_requests(requests: DataFrame) -> DataFrame:
     """Parsed requests with their hour window and whether they arrived too late to count."""
     parsed = parse_request_paths(requests)
-    window_start = F.date_trunc("hour", F.col("requested_at"))
+    # Whole hours since the epoch, whatever the session's time zone.
+    window_start = F.timestamp_seconds(F.floor(F.unix_seconds("requested_at") / 3600) * 3600)
     deadline = window_start + F.make_dt_interval(F.lit(0), F.lit(1 + ALLOWED_LATENESS_HOURS))
     return parsed.withColumns({
         "window_start": window_start,
