@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from lidarmap.session import run_dir
 
+#: Documents handled at once in a Python worker, which bounds its memory.
+ROWS = 1000
+
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """A Parquet table of a folder, through Spark's own reader."""
@@ -29,12 +32,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_batches(df: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
-    """Apply ``kernel`` to each Arrow batch; ``None`` means no rows."""
+    """Apply ``kernel`` to Arrow batches of at most ``ROWS`` rows; ``None`` means no rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                out = kernel(batch)
+            for at in range(0, batch.num_rows, ROWS):
+                out = kernel(batch.slice(at, ROWS))
                 if out is not None and out.num_rows:
                     yield out
 

@@ -35,7 +35,7 @@ def byte_alphabet() -> dict[str, int]:
 class Encoder:
     """Token ids of whole texts or of fragments, as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str, max_fragments: int = 400_000):
+    def __init__(self, path: str, max_fragments: int = 200_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
