@@ -26,6 +26,8 @@ from lidarmap.llm.components import connected_components
 from lidarmap.session import materialize
 
 _BLOCK = 1 << 16
+#: Words of 64 bits in the filter of crowded signatures, which bounds its broadcast to 4 MB.
+_FILTER_WORDS = 1 << 18
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -95,6 +97,23 @@ def _same_segment(distinct: DataFrame, max_bits: int) -> DataFrame:
     return links.distinct().toDF("a", "b")
 
 
+def _only_listed(index: DataFrame, listed: DataFrame) -> DataFrame:
+    """Rows of ``index`` whose signature is probably in ``listed`` (column ``at``); none that is gets lost.
+
+    A bitmap of fixed size does this before the shuffle, so only rows that may match are sent.
+    """
+
+    def word(signature: str) -> Column:
+        return F.shiftrightunsigned(signature, 6).bitwiseAND(F.lit(_FILTER_WORDS - 1))
+
+    def bit(signature: str) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.col(signature).bitwiseAND(F.lit(63)).cast("int"))
+
+    bitmap = listed.groupBy(word("at").alias("word")).agg(F.bit_or(bit("at")).alias("mask"))
+    found = index.join(F.broadcast(bitmap), word("signature") == F.col("word"))
+    return found.where(F.col("mask").bitwiseAND(bit("signature")) != 0).select(*index.columns)
+
+
 def link_fingerprints(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
     """``node`` and ``component`` of fingerprints (column ``bits``, distinct) linked within ``max_bits``.
 
@@ -132,6 +151,7 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
 
     # In a larger group, members outside its main component are compared with all others.
     crowded = stored(mixed.where("members > 3").select(F.col("signature").alias("at"), "main"), "crowded-signatures")
+    index = _only_listed(index, crowded)
     apart = index.join(crowded, [F.col("signature") == F.col("at"), F.col("component") != F.col("main")])
     apart = stored(apart.select("at", F.col("bits").alias("a"), F.col("component").alias("a_component")), "apart")
     across = index.join(

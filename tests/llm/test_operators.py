@@ -261,3 +261,19 @@ def test_empty_tables(spark, tokenizer_dir):
     assert sharding.shard(docs, F.lit(1), F.lit(1), F.col("doc_id"), 4).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest(vectors, vectors).count() == 0
+
+
+def test_crowded_signatures_lose_no_link(spark):
+    """Many fingerprints that share signatures without being near each other, against all pairs."""
+    rng = random.Random(7)
+    bits = sorted({sum(1 << place for place in rng.sample(range(20, 44), rng.randint(0, 9))) for _ in range(500)})
+    least = {b: b for b in bits}
+    changed = True
+    while changed:
+        changed = False
+        for a in bits:
+            found = min(least[b] for b in bits if (a ^ b).bit_count() <= 4)
+            changed |= found != least[a]
+            least[a] = found
+    rows = simhash.link_fingerprints(spark.createDataFrame([(b,) for b in bits], "bits long"), 4).collect()
+    assert {row["node"]: row["component"] for row in rows} == least
