@@ -16,13 +16,14 @@ from lidarmap.functions.grid import BASE_ZOOM
 from lidarmap.operators import raster as R
 from lidarmap.operators import render as V
 from lidarmap.operators import visibility as VIS
-from lidarmap.plans import layers, rendering, surface, visibility
+from lidarmap.plans import deliveries, rendering, surface, visibility
 from lidarmap.session import materialize, run_dir
 from lidarmap.sources import catalog as C
-from lidarmap.sources import point_store
+from lidarmap.sources import las_deliveries, point_store
 from lidarmap.sources.tables import read_table
 
 SURVEY_LAYER = "survey-dem"
+FOLDER_LAYER = "folder-dem"
 SURVEY_VIEWSHED_LAYER = "survey-viewshed"
 
 
@@ -41,7 +42,14 @@ def ingest_survey(
     store = f"{catalog}/survey-points"
     point_store.upsert_deliveries(spark, headers, points, store)
     stored = point_store.read_points(spark, store)
-    merc = reproject_to_web_mercator(stored.select("crs", "x", "y", "z")).select("x", "y", "z")
+    store_surface(spark, stored, catalog, layer, max_radius)
+
+
+def store_surface(
+    spark: SparkSession, points: DataFrame, catalog: str, layer: str, max_radius: float | None = None
+) -> None:
+    """Points (``crs``, ``x``, ``y``, ``z``) to a stored elevation layer with all zooms, metadata and histogram."""
+    merc = reproject_to_web_mercator(points.select("crs", "x", "y", "z")).select("x", "y", "z")
     cells = surface.dem_cells(merc, max_radius or surface.tin.DEFAULT_MAX_RADIUS)
     base = materialize(cells.select(
         F.lit(layer).alias("layer"), F.lit(BASE_ZOOM).cast("int").alias("zoom"), "gx", "gy", "v"
@@ -77,6 +85,21 @@ def ingest_dem(spark: SparkSession, tables: str, layer: str = SURVEY_LAYER, cata
     return _layer_tiles(spark, catalog, layer)
 
 
+def ingest_las_folder(spark: SparkSession, tables: str, layer: str = FOLDER_LAYER, catalog: str | None = None) -> DataFrame:
+    """Whole ingest job on binary LAS files (``las_files``); returns the stored tiles, zooms 18 to 0.
+
+    Unreadable files are quarantined; of each path the latest valid delivery counts.
+    """
+    catalog = catalog or run_dir(spark, "catalog")
+    C.require_new_levels(spark, catalog, layer, list(range(BASE_ZOOM + 1)))
+    files = read_table(spark, tables, "las_files")
+    headers = las_deliveries.read_headers(files)
+    deliveries.quarantine_files(headers, run_dir(spark, "las-quarantine"))
+    points = las_deliveries.read_points(files, las_deliveries.current_deliveries(headers), ["x", "y", "z"])
+    store_surface(spark, points, catalog, layer)
+    return _layer_tiles(spark, catalog, layer)
+
+
 def viewshed_on_ingested_dem(spark: SparkSession, tables: str, catalog: str | None = None) -> DataFrame:
     """The demo's chain: the DEM from the survey points, stored, then what the observers see on it."""
     catalog = catalog or run_dir(spark, "catalog")

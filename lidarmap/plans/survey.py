@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lidarmap.functions.crs import reproject_to_web_mercator
@@ -87,16 +87,18 @@ DIMENSIONS = {
 }
 
 
+def dimension_columns(dims: Sequence[str]) -> list[str]:
+    """Column names of point dimensions given by their LAS names, in any case."""
+    unknown = [d for d in dims if d.lower() not in DIMENSIONS]
+    if unknown:
+        raise ValueError(f"unknown point dimensions {unknown}; known: {', '.join(DIMENSIONS)}")
+    return [DIMENSIONS[d.lower()] for d in dims]
+
+
 def select_dimensions(spark: SparkSession, tables: str, dims: Sequence[str] = ("X", "Y", "Z")) -> DataFrame:
     """Only the named point dimensions (case-insensitive LAS names) with point and file ids."""
-    cols = []
-    for d in dims:
-        key = d.lower()
-        if key not in DIMENSIONS:
-            raise ValueError(f"unknown point dimension {d!r}; known: {', '.join(DIMENSIONS)}")
-        cols.append(DIMENSIONS[key])
-    pts = L.read_las_points(*_tables(spark, tables))
-    return pts.select("point_id", "file_id", *cols)
+    columns = dimension_columns(dims)
+    return L.read_las_points(*_tables(spark, tables)).select("point_id", "file_id", *columns)
 
 
 def survey_mercator(spark: SparkSession, tables: str) -> DataFrame:
@@ -130,6 +132,20 @@ def tile_point_stats(spark: SparkSession, tables: str, min_points: int = 3) -> D
     return P.tile_point_stats(_tiled(spark, tables), min_points)
 
 
+def classify_points_by_tile(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of ground, vegetation and building returns among all survey points of each zoom-18 tile."""
+    pts = L.survey_points(*_tables(spark, tables)).select("crs", "x", "y", "classification")
+    tiled = P.assign_tiles(reproject_to_web_mercator(pts), BASE_ZOOM)
+
+    def share(*classes: int) -> Column:
+        return F.avg(F.col("classification").isin(*classes).cast("int"))
+
+    return tiled.groupBy("tile_col", "tile_row").agg(
+        F.count(F.lit(1)).alias("n"),
+        share(2).alias("ground_share"), share(3, 4, 5).alias("vegetation_share"), share(6).alias("building_share"),
+    )
+
+
 def group_points_by_tile(spark: SparkSession, tables: str) -> DataFrame:
     """All points of each zoom-18 tile in one row."""
     return P.group_points_by_tile(_tiled(spark, tables))

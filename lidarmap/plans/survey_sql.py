@@ -171,3 +171,10 @@ SELECT file_id, path, tile_col, tile_row, count(*) AS n FROM tiled2 GROUP BY fil
 MERGE_COINCIDENT_POINTS = f"""WITH {SURVEY_CTES}
 SELECT mx AS x, my AS y, min(z) AS z, count(*) AS n, min(tile_col) AS tile_col, min(tile_row) AS tile_row
 FROM dense GROUP BY mx, my"""
+
+CLASSIFY_POINTS_BY_TILE = f"""WITH {SURVEY_CTES}
+SELECT t.tile_col, t.tile_row, count(*) AS n,
+       count(*) FILTER (WHERE d.classification = 2) / count(*) AS ground_share,
+       count(*) FILTER (WHERE d.classification IN (3, 4, 5)) / count(*) AS vegetation_share,
+       count(*) FILTER (WHERE d.classification = 6) / count(*) AS building_share
+FROM tiled2 t JOIN decoded d USING (point_id) GROUP BY t.tile_col, t.tile_row"""

@@ -210,7 +210,8 @@ def read_las_file_headers(spark: SparkSession, folder: str, crs: int | None = No
     return headers
 
 
-def _record_dtype(fmt: int, record_length: int) -> np.dtype:
+def record_dtype(fmt: int, record_length: int) -> np.dtype:
+    """Where the fields stand in a point record; bytes beyond them are skipped."""
     names = ["xi", "yi", "zi", "intensity", "returns"]
     formats = ["<i4", "<i4", "<i4", "<u2", "u1"]
     offsets = [0, 4, 8, 12, 14]
@@ -230,7 +231,7 @@ def _record_dtype(fmt: int, record_length: int) -> np.dtype:
 
 
 def _decode(raw: bytes, fmt: int, record_length: int, first: int, path: str, scale: tuple, offset: tuple) -> pa.RecordBatch:
-    rec = np.frombuffer(raw, dtype=_record_dtype(fmt, record_length))
+    rec = np.frombuffer(raw, dtype=record_dtype(fmt, record_length))
     n = len(rec)
     if fmt < 6:
         ret, nret = rec["returns"] & 7, (rec["returns"] >> 3) & 7
