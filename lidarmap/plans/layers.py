@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lidarmap.functions.grid import BASE_ZOOM, tile_extent_columns, zorder_key
 from lidarmap.operators import raster as R
-from lidarmap.session import run_dir
+from lidarmap.session import materialize, run_dir
 from lidarmap.sources import catalog as C
 from lidarmap.sources.tables import read_table
 
@@ -61,6 +61,15 @@ def read_layer(spark: SparkSession, tables: str, layer: str = DEM_LAYER, zoom: i
     return level_tiles(spark, tables, layer, zoom).select("layer", "zoom", "tile_col", "tile_row", "values")
 
 
+def store_pyramids(spark: SparkSession, tiles: DataFrame, catalog: str) -> None:
+    """A new catalog with every layer of ``tiles``: the base zoom as given, all coarser zooms, and histograms."""
+    base = materialize(R.nan_to_null(R.distinct_tiles(tiles.where(F.col("zoom") == BASE_ZOOM))).select(*R.TILE_KEY, "values"))
+    cells = R.unpack_tiles(base)
+    coarser = R.build_pyramid(cells, BASE_ZOOM, 0).where(F.col("zoom") < BASE_ZOOM)
+    C.create_catalog(spark, base.unionByName(R.pack_tiles(coarser)), catalog)
+    C.store_histograms(R.layer_histogram(cells), catalog)
+
+
 def _keys(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct tile keys; the values column is never read."""
     return stored_tiles(spark, tables).select(*R.TILE_KEY).distinct()

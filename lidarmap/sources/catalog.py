@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from lidarmap.functions.grid import zorder_key
-from lidarmap.operators.raster import layer_metadata
-from lidarmap.session import materialize
+from lidarmap.operators.raster import TILE_KEY, layer_metadata
+from lidarmap.session import broadcast_if_small, materialize
 
 STORED_TILES_SCHEMA = T.StructType([
     T.StructField("tile_col", T.LongType()),
@@ -91,6 +91,24 @@ def read_layer(spark: SparkSession, catalog: str, layer: str, zoom: int) -> Data
     return read_tiles(spark, catalog).where((F.col("layer") == layer) & (F.col("zoom") == zoom))
 
 
+def find_tiles(spark: SparkSession, catalog: str, keys: DataFrame) -> DataFrame:
+    """Stored tiles with the keys in ``keys`` (layer, zoom, tile_col, tile_row; other columns are ignored).
+
+    The level metadata drops keys that cannot be stored, such as unknown layers. The
+    range of Z-order keys left at each zoom then goes into the scan, which skips the
+    other levels and most row groups of the levels it reads.
+    """
+    levels = broadcast_if_small(read_metadata(spark, catalog).select("layer", "zoom", "min_col", "max_col", "min_row", "max_row"))
+    inside = F.col("tile_col").between(F.col("min_col"), F.col("max_col")) & F.col("tile_row").between(F.col("min_row"), F.col("max_row"))
+    possible = keys.select(*TILE_KEY).distinct().join(levels, ["layer", "zoom"]).where(inside)
+    wanted = broadcast_if_small(possible.select(*TILE_KEY, zorder_key("tile_col", "tile_row").alias("zkey")))
+    in_range = F.lit(False)
+    # One row for each stored zoom, so at most 19.
+    for r in wanted.groupBy("zoom").agg(F.min("zkey").alias("low"), F.max("zkey").alias("high")).collect():
+        in_range |= (F.col("zoom") == r.zoom) & F.col("zkey").between(r.low, r.high)
+    return read_tiles(spark, catalog).where(in_range).join(wanted.select(*TILE_KEY), TILE_KEY, "left_semi")
+
+
 def read_metadata(spark: SparkSession, catalog: str) -> DataFrame:
     cols = ["layer", "zoom"] + [f.name for f in METADATA_SCHEMA.fields if f.name not in ("layer", "zoom")]
     return _read(spark, f"{catalog}/metadata", METADATA_SCHEMA).select(*cols)
@@ -104,19 +122,19 @@ def list_layers(spark: SparkSession, catalog: str) -> DataFrame:
     )
 
 
-def _prepare(tiles: DataFrame, layer: str) -> DataFrame:
-    """Tiles (with their zoom) keyed and ordered by level and Z-order key.
+def _prepare(tiles: DataFrame) -> DataFrame:
+    """Tiles (with their layer and zoom) keyed and ordered by level and Z-order key.
 
-    Range partitioning on (zoom, zkey) gives each output file a compact key
+    Range partitioning on (layer, zoom, zkey) gives each output file a compact key
     range of one level, and the sort within partitions orders the rows in it.
     """
     return (
         tiles.select(
             "tile_col", "tile_row", zorder_key("tile_col", "tile_row").alias("zkey"), "values",
-            F.lit(layer).alias("layer"), F.col("zoom").cast("int").alias("zoom"),
+            "layer", F.col("zoom").cast("int").alias("zoom"),
         )
-        .repartitionByRange("zoom", "zkey")
-        .sortWithinPartitions("zoom", "zkey")
+        .repartitionByRange("layer", "zoom", "zkey")
+        .sortWithinPartitions("layer", "zoom", "zkey")
     )
 
 
@@ -130,7 +148,7 @@ def _write_levels(spark: SparkSession, tiles: DataFrame, catalog: str, layer: st
         missing = set(zooms) - {r.zoom for r in tiles.select(F.col("zoom").cast("int")).distinct().collect()}
         if missing:
             raise EmptyLevelError(f"layer {layer!r} has no tiles to store at zooms {sorted(missing)}")
-    (_prepare(tiles, layer).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    (_prepare(tiles.withColumn("layer", F.lit(layer))).write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy("layer", "zoom").parquet(f"{catalog}/tiles"))
     # Metadata is computed from the levels as stored, and written after them.
     stored = read_tiles(spark, catalog).where((F.col("layer") == layer) & F.col("zoom").isin(zooms))
@@ -144,6 +162,14 @@ def _write_levels(spark: SparkSession, tiles: DataFrame, catalog: str, layer: st
     return zooms
 
 
+def create_catalog(spark: SparkSession, tiles: DataFrame, catalog: str) -> None:
+    """Store every layer and level of ``tiles`` (which carry both) in a new catalog; fails if it already has tiles."""
+    _prepare(tiles).write.mode("errorifexists").partitionBy("layer", "zoom").parquet(f"{catalog}/tiles")
+    metadata = layer_metadata(read_tiles(spark, catalog).select(*TILE_KEY))
+    (metadata.select(*[f.name for f in METADATA_SCHEMA.fields]).coalesce(1)
+     .write.mode("errorifexists").partitionBy("layer", "zoom").parquet(f"{catalog}/metadata"))
+
+
 def require_new_levels(spark: SparkSession, catalog: str, layer: str, zooms: list[int]) -> None:
     """Fail if the catalog already holds any of the levels."""
     existing = read_tiles(spark, catalog).where((F.col("layer") == layer) & F.col("zoom").isin(zooms))
