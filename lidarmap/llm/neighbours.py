@@ -9,7 +9,8 @@ by their exact inner product with the query.
 For a largest inner product, vectors get one more component that brings all to the
 same length, so that nearness on the sphere follows the product. Crowded buckets are
 split into blocks; each block returns a query's best, so no task holds a whole bucket
-and equal vectors by the thousand cost no more than others.
+and equal vectors by the thousand cost no more than others. Queries whose buckets hold
+too few vectors are compared with all vectors, also in blocks.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lidarmap.llm.common import map_batches, stored
+from lidarmap.llm.common import groups_for, map_batches, stored
 
 BLOCK = 4096
 
@@ -98,28 +99,22 @@ def valid_vectors(vectors: DataFrame) -> DataFrame:
     return cast.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
 
 
-def nearest(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 8, hashes: int = 1, probes: int = 20
-) -> DataFrame:
-    """The ``k`` vectors found with the largest inner product with each query, but not the query's own row.
+def _all_pairs(vectors: DataFrame, queries: DataFrame, blocks: int, query_blocks: int) -> DataFrame:
+    """Every block of vectors with every block of queries."""
 
-    Both frames have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` (from
-    1), ``vec_id`` and ``score``; ties go to the smaller ``vec_id``. A query with fewer
-    candidates than ``k`` gets those it has.
-    """
-    vectors, queries = valid_vectors(vectors), valid_vectors(queries)
-    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
-    length = vectors.agg(F.max(norm)).first()[0] or 1.0
-    index = stored(_indexed(vectors, length, tables, hashes, 1, False), "vector-index")
-    probed = _indexed(queries, length, tables, hashes, probes, True)
-    blocks = index.groupBy("table", "key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    candidates = index.join(blocks, ["table", "key"]).select(
-        "table", "key", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int").alias("block"), F.lit(False).alias("asks"), "vec_id", "embedding"
-    )
-    asking = probed.join(blocks, ["table", "key"]).select(
-        "table", "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("asks"), "vec_id", "embedding"
+    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int, asks: bool) -> DataFrame:
+        place = F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int").alias(own)
+        rows = rows.select("*", place, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
+        return rows.select(F.lit(0).alias("table"), F.col("key").cast("long"), "block", F.lit(asks).alias("asks"), "vec_id", "embedding")
+
+    return dealt(vectors, "block", blocks, "key", query_blocks, False).union(
+        dealt(queries, "key", query_blocks, "block", blocks, True)
     )
 
+
+def _best_of_blocks(rows: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` vectors of each query over all blocks that it asks."""
+
     def rank(rows: pa.Table) -> pa.Table:
         asks = rows["asks"].to_numpy()
         ids, matrix = rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
@@ -137,7 +132,39 @@ def nearest(
             found.append((np.full(len(best), query), base_ids[best], (base[best] * vector).sum(axis=1)))
         return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
 
-    best = candidates.union(asking).groupBy("table", "key", "block").applyInArrow(rank, "query_id long, vec_id long, score double")
+    best = rows.groupBy("table", "key", "block").applyInArrow(rank, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = best.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def nearest(
+    vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 8, hashes: int = 1, probes: int = 20
+) -> DataFrame:
+    """The ``k`` vectors found with the largest inner product with each query, but not the query's own row.
+
+    Both frames have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` (from
+    1), ``vec_id`` and ``score``; ties go to the smaller ``vec_id``. A query gets fewer
+    than ``k`` only if there are no more other vectors.
+    """
+    vectors, queries = valid_vectors(vectors), valid_vectors(queries)
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
+    length = vectors.agg(F.max(norm)).first()[0] or 1.0
+    index = stored(_indexed(vectors, length, tables, hashes, 1, False), "vector-index")
+    probed = _indexed(queries, length, tables, hashes, probes, True)
+    blocks = index.groupBy("table", "key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    candidates = index.join(blocks, ["table", "key"]).select(
+        "table", "key", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int").alias("block"), F.lit(False).alias("asks"), "vec_id", "embedding"
+    )
+    asking = probed.join(blocks, ["table", "key"]).select(
+        "table", "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("asks"), "vec_id", "embedding"
+    )
+
+    found = stored(_best_of_blocks(candidates.union(asking), k), "neighbours")
+    served = found.groupBy(F.col("query_id").alias("vec_id")).count().where(F.col("count") >= k)
+    short = stored(queries.join(served, "vec_id", "left_anti"), "short-queries")
+    n_short = short.count()
+    if not n_short:
+        return found
+    rest = _best_of_blocks(_all_pairs(vectors, short, groups_for(vectors.count(), BLOCK), groups_for(n_short, BLOCK)), k)
+    return found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").union(rest)
