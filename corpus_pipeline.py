@@ -48,7 +48,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> D
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of all documents in pieces, with the 1024-token sequence that each belongs to."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack(packing.token_pieces(docs, tokenizer), documents=docs.count())
+    return packing.pack(packing.token_pieces(docs, tokenizer))
 
 
 STAGES = [

@@ -6,9 +6,10 @@ open sequence has residual capacities for tokens, documents and attention cost
 (the sum of squared lengths), and a piece goes to the sequence that scores best
 among those that hold it under every constraint.
 
-Packing runs in groups of bounded size, spread by a hash of the piece, so that
-no task holds more than a group and a very long document is spread as well. A
-group leaves at most a few sequences partly filled.
+Packing runs in groups of about equally many pieces, spread by a hash of the piece,
+so that a very long document is spread as well. A group holds only the pieces' keys
+and lengths; their token ids are joined to the result. A group leaves at most a few
+sequences partly filled.
 """
 
 from __future__ import annotations
@@ -17,9 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from lidarmap.llm.common import groups_for, map_batches
+from lidarmap.llm.common import groups_for, map_batches, stored
 from lidarmap.llm.vocabulary import encoder
 
 
@@ -110,7 +110,6 @@ def best_fit(
 
 def pack(
     pieces: DataFrame,
-    documents: int,
     capacity: int = 1024,
     max_documents: int = 1024,
     max_attention: int = 1024 * 1024,
@@ -120,24 +119,22 @@ def pack(
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (gapless from 0 in a sequence) to pieces.
 
-    ``documents`` is about how many documents the pieces come from; it sets the
-    number of groups. A piece that alone exceeds a limit gets a sequence of its
-    own. Pieces need ``doc_id``, ``piece`` and ``length``; other columns are kept.
-    An empty table gives an empty table. Repeated rows are packed separately.
+    A piece that alone exceeds a limit gets a sequence of its own. Pieces need
+    ``doc_id``, ``piece`` and ``length``; other columns are kept. An empty table gives
+    an empty table. Repeated rows are packed separately.
     """
-    schema = StructType(
-        [*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())]
-    )
+    pieces = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
 
     def kernel(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.drop_columns(["_group"])
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
         table = table.sort_by(order).combine_chunks()
         lengths = table["length"].to_numpy()
         bins, offsets = best_fit(lengths, capacity, max_documents, max_attention, weights, rule)
         ids = bins + (key[0].as_py() << 32)
-        return table.append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offsets))
+        return pa.table([table["_row"], pa.array(ids), pa.array(offsets)], ["_row", "sequence_id", "offset"])
 
-    groups = groups_for(documents, per_group)
-    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    return grouped.groupBy("_group").applyInArrow(kernel, schema)
+    groups = groups_for(pieces.count(), per_group)
+    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("_group")
+    grouped = pieces.select("_row", "doc_id", "piece", "length", group).groupBy("_group")
+    placed = grouped.applyInArrow(kernel, "_row long, sequence_id long, offset long")
+    return pieces.join(placed, "_row").drop("_row")

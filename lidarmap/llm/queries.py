@@ -35,7 +35,7 @@ def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents")
     pieces = packing.token_pieces(docs, _tokenizer("byte_bpe_50k.json"))
     placed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(placed, documents=docs.count())
+    return packing.pack(placed)
 
 
 def encode_documents(spark: SparkSession, tables: str) -> DataFrame:

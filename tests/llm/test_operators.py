@@ -189,7 +189,7 @@ def test_packing_is_an_exact_round_trip(spark, texts, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
     odd = [*texts, " a  b <|endoftext|> 你好", _text(5, 3000)]
-    rows = packing.pack(packing.token_pieces(_frame(spark, odd), path, capacity=256), len(odd), capacity=256).collect()
+    rows = packing.pack(packing.token_pieces(_frame(spark, odd), path, capacity=256), capacity=256).collect()
     for doc, text in enumerate(odd):
         pieces = sorted((r for r in rows if r["doc_id"] == doc), key=lambda r: r["piece"])
         ids = np.frombuffer(b"".join(bytes(r["ids"]) for r in pieces), "<u4").tolist()
@@ -257,7 +257,7 @@ def test_empty_tables(spark, tokenizer_dir):
     assert personal_data.redact(docs).count() == 0
     assert license_scan.summarise_licenses(docs).count() == 0
     assert quality.judge(docs, quality.ratio_weights(docs, docs)).count() == 0
-    assert packing.pack(packing.token_pieces(docs, path), 0).count() == 0
+    assert packing.pack(packing.token_pieces(docs, path)).count() == 0
     assert sharding.shard(docs, F.lit(1), F.lit(1), F.col("doc_id"), 4).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest(vectors, vectors).count() == 0
