@@ -13,12 +13,13 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lidarmap.llm.common import text_or_empty
+from lidarmap.llm.common import stored, text_or_empty
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 BUCKETS = 8192
+LEAST_WORDS = 20
 
 
 def word_hashes(text: Column) -> Column:
@@ -81,28 +82,62 @@ def surface_counts(docs: DataFrame) -> DataFrame:
     )
 
 
-def bucket_counts(docs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """How often each n-gram bucket occurs in all texts."""
-    hashed = docs.select(word_hashes(text_or_empty()).alias("hashes"))
-    grams = hashed.select(F.explode(_ngram_buckets(F.col("hashes"), buckets)).alias("bucket"))
-    return grams.groupBy("bucket").count()
+def bucket_counts(docs: DataFrame, buckets: int = BUCKETS, by: tuple[str, ...] = ()) -> DataFrame:
+    """How often each n-gram bucket occurs in all texts, for each value of the columns ``by``."""
+    hashed = docs.select(*by, word_hashes(text_or_empty()).alias("hashes"))
+    grams = hashed.select(*by, F.explode(_ngram_buckets(F.col("hashes"), buckets)).alias("bucket"))
+    return grams.groupBy(*by, "bucket").count()
+
+
+def _log_ratios(trusted: list[int], corpus: list[int]) -> list[float]:
+    sums = [sum(counts) + len(counts) for counts in (trusted, corpus)]
+    return [math.log((t + 1) / sums[0]) - math.log((c + 1) / sums[1]) for t, c in zip(trusted, corpus, strict=True)]
+
+
+def _counted(docs: DataFrame, buckets: int) -> list[int]:
+    found = {row["bucket"]: row["count"] for row in bucket_counts(docs, buckets).collect()}
+    return [found.get(b, 0) for b in range(buckets)]
 
 
 def ratio_weights(trusted: DataFrame, corpus: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """Log ratio of each bucket's share in trusted documents and in the corpus, with add-one smoothing."""
-    counts = []
-    for docs in (trusted, corpus):
-        found = {row["bucket"]: row["count"] for row in bucket_counts(docs, buckets).collect()}
-        total = sum(found.values()) + buckets
-        counts.append([(found.get(b, 0) + 1) / total for b in range(buckets)])
-    return [math.log(t / c) for t, c in zip(*counts, strict=True)]
+    return _log_ratios(_counted(trusted, buckets), _counted(corpus, buckets))
 
 
-def likelihood_ratio(hashes: Column, weights: list[float]) -> Column:
-    """Mean weight of a text's n-grams; 0 without words."""
+def fit_ratio(
+    trusted: DataFrame, corpus: DataFrame, lost: float = 0.001, folds: int = 5, buckets: int = BUCKETS
+) -> tuple[list[float], float]:
+    """The weights of ``ratio_weights``, and the least ratio of a text that resembles the trusted ones.
+
+    Each trusted document is scored by weights that were counted without its part of
+    the trusted documents (equal texts are in one part). The least ratio is the one
+    that a share ``lost`` of all those with enough words stays below; without any
+    there is nothing to compare with, and it is minus infinity.
+    """
+    part = F.pmod(F.xxhash64(text_or_empty()), F.lit(folds)).cast("int")
+    trusted = stored(trusted.select("text", part.alias("part")), "trusted-documents")
+    parts = [[0] * buckets for _ in range(folds)]
+    for row in bucket_counts(trusted, buckets, ("part",)).collect():
+        parts[row["part"]][row["bucket"]] = row["count"]
+    whole, everything = [sum(counts) for counts in zip(*parts, strict=True)], _counted(corpus, buckets)
+    weights = [w for counts in parts for w in _log_ratios([a - c for a, c in zip(whole, counts, strict=True)], everything)]
+    hashed = trusted.select("part", word_hashes(text_or_empty()).alias("hashes"))
+    ratio = likelihood_ratio(F.col("hashes"), weights, F.col("part"), folds)
+    unseen = hashed.select(F.when(F.size("hashes") >= LEAST_WORDS, ratio).alias("ratio"))
+    least = unseen.agg(F.percentile_approx("ratio", lost, 100_000)).first()[0]
+    return _log_ratios(whole, everything), -math.inf if least is None else least
+
+
+def likelihood_ratio(hashes: Column, weights: list[float], part: Column | None = None, parts: int = 1) -> Column:
+    """Mean weight of a text's n-grams; 0 without words.
+
+    ``weights`` may hold several tables of equal size in a row; ``part`` names the one to use.
+    """
     table = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
-    grams = _ngram_buckets(hashes, len(weights))
-    total = F.aggregate(grams, F.lit(0.0), lambda total, bucket: total + F.get(table, bucket))
+    buckets = len(weights) // parts
+    grams = _ngram_buckets(hashes, buckets)
+    first = F.lit(0) if part is None else part * buckets
+    total = F.aggregate(grams, F.lit(0.0), lambda total, bucket: total + F.get(table, first + bucket))
     return F.coalesce(total / F.nullif(F.size(hashes) * 2 - 1, F.lit(-1)), F.lit(0.0))
 
 
@@ -119,6 +154,6 @@ def judge(docs: DataFrame, weights: list[float], least_ratio: float = -0.5) -> D
     words in repeated windows. Others are kept if their ratio is at least ``least_ratio``.
     """
     counted = surface_counts(docs)
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     scored = counted.select("*", failed.alias("base_failed"), likelihood_ratio(F.col("word_hashes"), weights).alias("ratio"))
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least_ratio)).drop("word_hashes")

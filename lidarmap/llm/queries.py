@@ -92,7 +92,8 @@ def judge_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Surface counts of every document and whether its text is worth training on."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     trusted = quality.trusted_documents(docs, read_table(spark, tables, "labels"))
-    return quality.judge(docs, quality.ratio_weights(trusted, docs)).drop("text")
+    weights, least_ratio = quality.fit_ratio(trusted, docs)
+    return quality.judge(docs, weights, least_ratio).drop("text")
 
 
 def scan_licenses(spark: SparkSession, tables: str) -> DataFrame:
