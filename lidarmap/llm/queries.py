@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lidarmap.llm import (
     byte_pairs,
+    divergence,
     license_scan,
     neighbours,
     packing,
@@ -123,3 +124,8 @@ def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def audit_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How the word use of every source differs from its language's other sources, and in which words."""
+    return divergence.audit_sources(read_table(spark, tables, "documents"))
