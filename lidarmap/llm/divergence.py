@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lidarmap.llm.common import stored, utf8_texts
+from lidarmap.session import broadcast_if_small
 
 #: ASCII letters in lower case; other ASCII bytes separate terms, and all others belong to them.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -138,7 +139,9 @@ def audit_sources(docs: DataFrame, min_documents: int = 30, top_terms: int = 50)
         F.sum("uses").alias("lang_uses"), F.sum("documents").alias("documents")
     )
     frequent = stored(by_term.where(F.col("documents") >= min_documents).drop("documents"), "frequent-terms")
-    langs = frequent.groupBy("lang").agg(F.count("*").alias("lang_terms"), F.sum("lang_uses").alias("lang_total"))
+    langs = broadcast_if_small(
+        frequent.groupBy("lang").agg(F.count("*").alias("lang_terms"), F.sum("lang_uses").alias("lang_total"))
+    )
     block = F.pmod(F.xxhash64("term"), F.ceil(F.col("lang_terms") / TERMS_PER_BLOCK))
     in_block = Window.partitionBy("lang", "term_block").orderBy("term")
     kept = (
