@@ -14,12 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lidarmap.llm.common import stored, text_or_empty
+from lidarmap.llm.simhash import only_listed
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 BUCKETS = 8192
 LEAST_WORDS = 20
+#: Ids of trusted documents that are sent to every executor.
+MOST_SENT = 1_000_000
 
 
 def word_hashes(text: Column) -> Column:
@@ -142,9 +145,18 @@ def likelihood_ratio(hashes: Column, weights: list[float], part: Column | None =
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents labelled as good; rows without a label or id are left out."""
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi")
+    """``doc_id`` and ``text`` of documents labelled as good; those without a label or id are left out.
+
+    The labelled ids are sent to the texts, not the texts to them. When there are too many
+    for that, a bitmap of fixed size sorts out most other documents before the join.
+    """
+    good = stored(labels.where("quality = 1").select("doc_id").distinct(), "trusted-ids")
+    texts = docs.select("doc_id", "text")
+    if good.count() <= MOST_SENT:
+        return texts.join(F.broadcast(good), "doc_id", "left_semi")
+    key = F.xxhash64("doc_id")
+    likely = only_listed(texts.withColumn("signature", key), good.select(key.alias("at"))).drop("signature")
+    return likely.join(good, "doc_id", "left_semi")
 
 
 def judge(docs: DataFrame, weights: list[float], least_ratio: float = -0.5) -> DataFrame:

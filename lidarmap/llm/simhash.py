@@ -97,7 +97,7 @@ def _same_segment(distinct: DataFrame, max_bits: int) -> DataFrame:
     return links.distinct().toDF("a", "b")
 
 
-def _only_listed(index: DataFrame, listed: DataFrame) -> DataFrame:
+def only_listed(index: DataFrame, listed: DataFrame) -> DataFrame:
     """Rows of ``index`` whose signature is probably in ``listed`` (column ``at``); none that is gets lost.
 
     A bitmap of fixed size does this before the shuffle, so only rows that may match are sent.
@@ -151,7 +151,7 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
 
     # In a larger group, members outside its main component are compared with all others.
     crowded = stored(mixed.where("members > 3").select(F.col("signature").alias("at"), "main"), "crowded-signatures")
-    index = _only_listed(index, crowded)
+    index = only_listed(index, crowded)
     apart = index.join(crowded, [F.col("signature") == F.col("at"), F.col("component") != F.col("main")])
     apart = stored(apart.select("at", F.col("bits").alias("a"), F.col("component").alias("a_component")), "apart")
     across = index.join(

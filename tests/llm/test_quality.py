@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from lidarmap.llm import quality
 from lidarmap.llm.common import read_table
 
@@ -24,3 +26,12 @@ def test_nothing_is_rejected_without_trusted_texts(spark):
     docs = spark.createDataFrame([(1, "word " * 8 + "and some more that do not repeat at all in this one line here")], "doc_id long, text string")
     weights, least_ratio = quality.fit_ratio(docs.limit(0), docs)
     assert quality.judge(docs, weights, least_ratio).where("kept").count() == 1
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_trusted_documents(spark, monkeypatch, most):
+    monkeypatch.setattr(quality, "MOST_SENT", most)
+    docs = spark.createDataFrame([(i, f"text {i}") for i in [*range(50), 7]] + [(None, "no id")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 2)) for i in range(0, 60)] + [(7, 1), (7, 1)], "doc_id long, quality int")
+    found = sorted(r["doc_id"] for r in quality.trusted_documents(docs, labels).collect())
+    assert found == sorted([*range(2, 50, 5), 7])
