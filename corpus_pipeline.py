@@ -34,8 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that also stand elsewhere."""
-    cut = suffix_dedup.remove_repeats(docs, length=400, whole_characters=True)
+    """Cut passages of 240 bytes or more, which is some 40 words, that also stand elsewhere."""
+    cut = suffix_dedup.remove_repeats(docs, length=240, whole_characters=True)
     text = F.when(F.col("text").isNotNull(), F.decode("kept", "UTF-8"))
     return _with_text(cut.withColumn("text", text), docs.columns)
 
