@@ -9,6 +9,8 @@ tiles are the compact stored form.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -119,6 +121,64 @@ def build_pyramid(cells: DataFrame, from_zoom: int = 18, to_zoom: int = 0) -> Da
     return out
 
 
+HALF = TILE_SIZE // 2
+
+
+def _quarter_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow kernel: each tile at half its resolution, keyed by the tile above and its quarter there."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            tile = {n: batch.column(n)[row] for n in batch.schema.names}
+            cells = tile["values"].values.to_numpy(zero_copy_only=False).reshape(HALF, 2, HALF, 2)
+            data = ~np.isnan(cells)
+            north, south = (np.where(data, cells, 0.0)[:, half].sum(axis=2) for half in (0, 1))
+            with np.errstate(invalid="ignore"):
+                mean = ((north + south) / data.sum(axis=(1, 3))).ravel()
+            col, line = tile["tile_col"].as_py(), tile["tile_row"].as_py()
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([tile["layer"].as_py()], pa.string()), pa.array([tile["zoom"].as_py() - 1], pa.int32()),
+                    pa.array([col >> 1], pa.int64()), pa.array([line >> 1], pa.int64()),
+                    pa.array([(line & 1) * 2 + (col & 1)], pa.int32()),
+                    pa.ListArray.from_arrays(pa.array([0, len(mean)], pa.int32()), pa.array(mean, mask=np.isnan(mean))),
+                ],
+                names=[*TILE_KEY, "quarter", "values"],
+            )
+
+
+def _join_quarters(quarters: pa.Table) -> pa.Table:
+    """Arrow kernel: the up to four quarters of one tile."""
+    dense = np.full((TILE_SIZE, TILE_SIZE), np.nan)
+    for quarter, values in zip(quarters.column("quarter").to_pylist(), quarters.column("values"), strict=True):
+        down, right = divmod(quarter, 2)
+        part = values.values.to_numpy(zero_copy_only=False).reshape(HALF, HALF)
+        dense[down * HALF : (down + 1) * HALF, right * HALF : (right + 1) * HALF] = part
+    flat = dense.ravel()
+    values = pa.ListArray.from_arrays(pa.array([0, CELLS_PER_TILE], pa.int32()), pa.array(flat, mask=np.isnan(flat)))
+    return quarters.slice(0, 1).select(TILE_KEY).append_column("values", values)
+
+
+def downsample_tiles(tiles: DataFrame) -> DataFrame:
+    """One step to the next coarser zoom, like ``downsample`` but on whole tiles (which must be distinct).
+
+    Cells are averaged inside the arrays, and each tile sends a quarter tile to the one
+    above it, so no single cells are shuffled.
+    """
+    schema = T.StructType([*TILES_SCHEMA.fields[:4], T.StructField("quarter", T.IntegerType()), TILES_SCHEMA.fields[4]])
+    quarters = tiles.select(*TILE_KEY, "values").mapInArrow(_quarter_tiles, schema)
+    return quarters.groupBy(*TILE_KEY).applyInArrow(_join_quarters, TILES_SCHEMA)
+
+
+def build_tile_pyramid(tiles: DataFrame, from_zoom: int = 18, to_zoom: int = 0) -> DataFrame:
+    """The tiles of ``from_zoom`` and of every coarser level down to ``to_zoom``, each computed once from the one below."""
+    level = tiles.select(*TILE_KEY, "values")
+    out = level
+    for _ in range(from_zoom - 1, to_zoom - 1, -1):
+        level = materialize(downsample_tiles(level))
+        out = out.unionByName(level)
+    return out
+
+
 def layer_histogram(cells: DataFrame, buckets: int = 20) -> DataFrame:
     """Equal-width histogram of each layer's values; only non-empty buckets have rows."""
     stats = broadcast_if_small(cells.groupBy("layer").agg(F.min("v").alias("lo_v"), F.max("v").alias("hi_v")))

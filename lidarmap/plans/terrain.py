@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lidarmap.functions.grid import BASE_ZOOM, EARTH_RADIUS, TILE_SIZE, cell_center_y, cell_size
+from lidarmap.operators import gaps
 from lidarmap.operators import raster as R
 from lidarmap.sources.tables import read_table
 
@@ -88,3 +89,8 @@ def slope(cells: DataFrame) -> DataFrame:
 def terrain_slope(spark: SparkSession, tables: str, layer: str = "coastal-dem") -> DataFrame:
     """Steepness and facing of the ground at every cell of a layer that has all its neighbours."""
     return slope(R.unpack_tiles(_base_level(spark, tables, layer)))
+
+
+def data_gap_regions(spark: SparkSession, tables: str, layer: str = "coastal-dem") -> DataFrame:
+    """Connected holes of a layer, across tile borders: their first cell, size, tiles and whether data encloses them."""
+    return gaps.gap_regions(_base_level(spark, tables, layer))

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from lidarmap.operators import raster as R
 from lidarmap.operators import render as V
 from lidarmap.plans import jobs, surface, visibility
+from lidarmap.session import run_dir
 from lidarmap.sources import catalog as C
+from lidarmap.sources.tables import read_table
 from tests.conftest import data_dir
 
 
@@ -65,3 +67,32 @@ def test_render_computed_viewshed_tiles_are_one_colour(spark, tmp_path):
         opaque = px[px[:, 3] > 0]
         assert len(opaque) and (opaque == colour).all()
         assert ((px[:, 3] == 0) <= (px.sum(axis=1) == 0)).all()
+
+
+def test_updated_layer_equals_a_full_ingest(spark, sf0001):
+    headers, points = read_table(spark, sf0001, "las_headers"), read_table(spark, sf0001, "las_points")
+    catalog = run_dir(spark, "catalog")
+    updated = {r[1:4]: r for r in jobs.update_dem_layer(spark, sf0001, catalog=catalog).collect()}
+    whole = {r[1:4]: r["values"] for r in jobs.ingest_dem(spark, sf0001).collect()}
+    assert updated.keys() == whole.keys()
+    for key, values in whole.items():
+        np.testing.assert_allclose(np.array(updated[key]["values"], float), np.array(values, float), atol=1e-9)
+    base = [r["changed"] for r in updated.values() if r["zoom"] == 18]
+    assert 0 < sum(base) < len(base), "tiles far from the new deliveries stay as stored"
+    assert updated[(0, 0, 0)]["changed"]
+
+    # Applying the same deliveries again changes nothing.
+    assert jobs.update_survey(spark, headers, points, catalog).count() == 0
+    histogram = C.load_histograms(spark, catalog).drop("layer").collect()
+    cells = R.unpack_tiles(C.read_layer(spark, catalog, "survey-dem", 18))
+    assert sorted(histogram) == sorted(R.layer_histogram(cells).drop("layer").collect())
+
+
+def test_tile_pyramid_equals_the_cell_pyramid(spark, sf0001):
+    tiles = R.distinct_tiles(read_table(spark, sf0001, "dem_tiles"))
+    by_cell = R.build_pyramid(R.unpack_tiles(tiles), 18, 14)
+    by_tile = R.unpack_tiles(R.build_tile_pyramid(R.nan_to_null(tiles), 18, 14))
+    key = ["layer", "zoom", "gx", "gy"]
+    joined = by_cell.join(by_tile.withColumnRenamed("v", "w"), key, "full")
+    assert joined.where("v IS NULL OR w IS NULL OR abs(v - w) > 1e-9").count() == 0
+    assert joined.count() > 65536
