@@ -4,7 +4,8 @@ All pairs of neighbouring words of a document are joined to the places where the
 same pair stands in a template. Each match votes for a diagonal: the offset between
 document and template. An unbroken copy puts all its votes on one diagonal; an
 insertion or deletion moves the rest to a neighbouring one, so near diagonals are
-merged before a span is verified against the template's length.
+merged. A span is then verified: each word pair of the template counts once, however
+often the document repeats it, and most of them must be there.
 """
 
 from __future__ import annotations
@@ -78,14 +79,14 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     )
     copy = ["doc", "template", "label", "exact", "length"]
     diagonals = votes.groupBy(*copy, "diagonal").agg(
-        F.count("*").alias("votes"), F.min("place").alias("start"), (F.max("place") + 2).alias("end")
+        F.collect_set("at").alias("votes"), F.min("place").alias("start"), (F.max("place") + 2).alias("end")
     )
-    phrases = diagonals.where(F.col("exact") & (F.col("votes") == F.col("length") - 1)).select(
+    phrases = diagonals.where(F.col("exact") & (F.size("votes") == F.col("length") - 1)).select(
         *copy, "start", "end", F.lit(1.0).alias("share")
     )
     # Neighbouring diagonals are gathered in order; a wider step begins another copy.
     sites = (
-        diagonals.where(~F.col("exact") & (F.col("votes") > 1))
+        diagonals.where(~F.col("exact") & (F.size("votes") > 1))
         .groupBy(*copy)
         .agg(F.sort_array(F.collect_list(F.struct("diagonal", "votes", "start", "end"))).alias("found"))
     )
@@ -94,7 +95,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         last = F.get(copies, F.size(copies) - 1)
         joined = F.struct(
             line["diagonal"].alias("diagonal"),
-            (last["votes"] + line["votes"]).alias("votes"),
+            F.array_union(last["votes"], line["votes"]).alias("votes"),
             F.least(last["start"], line["start"]).alias("start"),
             F.greatest(last["end"], line["end"]).alias("end"),
         )
@@ -103,10 +104,10 @@ def find_licenses(docs: DataFrame) -> DataFrame:
             F.array_append(copies, line)
         )
 
-    none = F.expr("cast(array() as array<struct<diagonal:int,votes:bigint,start:int,end:int>>)")
+    none = F.expr("cast(array() as array<struct<diagonal:int,votes:array<int>,start:int,end:int>>)")
     notices = (
         sites.select(*copy, F.explode(F.aggregate("found", none, merge)).alias("site"))
-        .withColumn("share", F.least(F.col("site.votes") / (F.col("length") - 1), F.lit(1.0)))
+        .withColumn("share", F.size("site.votes") / (F.col("length") - 1))
         .where((F.col("share") >= LEAST_SHARE) & (F.col("site.end") - F.col("site.start") <= 2 * F.col("length")))
         .select(*copy, "site.start", "site.end", "share")
     )

@@ -15,7 +15,8 @@ from lidarmap.llm.common import text_or_empty
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    # Only whole runs of digits with single separators, and of these only those long enough for a card.
+    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
@@ -35,6 +36,8 @@ CONTEXT = {
     "iban": "iban|bank|account|transfer",
     "ssn": "ssn|social security",
 }
+#: Matches of a text that are handled together.
+BLOCK = 256
 _OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]?)?"
 
 
@@ -72,9 +75,21 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _spans(kind: str, text: Column, values: Column) -> Column:
-    """Valid spans of a kind: where each match stands follows from the text between matches."""
+def _blocks(rows: Column) -> Column:
+    """An array, not empty, cut into arrays of ``BLOCK``: adding to a short array costs little."""
+    firsts = F.sequence(F.lit(1), F.size(rows), F.lit(BLOCK))
+    return F.transform(firsts, lambda first: F.slice(rows, first, F.lit(BLOCK)))
+
+
+def _matches(kind: str, text: Column, values: Column) -> Column:
+    """Every match of a kind with the text before it, back to the last one; null without any."""
     between = F.slice(F.split(text, PATTERNS[kind], -1), F.lit(1), F.size(values))
+    pairs = F.zip_with(between, values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
+    return F.when(F.size(values) > 0, pairs)
+
+
+def _spans(kind: str, text: Column, blocks: Column) -> Column:
+    """Valid spans of a kind: where each match stands follows from the text between matches."""
     empty = F.expr("cast(array() as array<struct<start:int,end:int,value:string>>)")
 
     def add(found: Column, pair: Column) -> Column:
@@ -83,9 +98,17 @@ def _spans(kind: str, text: Column, values: Column) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
         return F.struct(end.alias("at"), F.array_append(found["spans"], span).alias("spans"))
 
-    pairs = F.zip_with(between, values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    valid = F.filter(F.aggregate(pairs, start, add, lambda found: found["spans"]), lambda s: _valid(kind, s["value"]))
+    def place(block: Column) -> Column:
+        start = F.struct(block["at"].alias("at"), empty.alias("spans"))
+        return F.filter(F.aggregate(block["rows"], start, add, lambda found: found["spans"]), lambda s: _valid(kind, s["value"]))
+
+    def after(starts: Column, block: Column) -> Column:
+        length = F.aggregate(block, F.lit(0), lambda sum, pair: sum + F.length(pair["gap"]) + F.length(pair["value"]))
+        return F.array_append(starts, F.element_at(starts, -1) + length)
+
+    starts = F.aggregate(blocks, F.array(F.lit(0)), after)
+    placed = F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)), lambda rows, at: F.struct(rows.alias("rows"), at.alias("at")))
+    valid = F.flatten(F.transform(placed, place))
 
     def scored(span: Column) -> Column:
         before = F.greatest(span["start"] - CONTEXT_CHARACTERS, F.lit(0))
@@ -119,12 +142,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     values["email"] = F.when(F.contains("text", F.lit("@")), values["email"])
     values["phone"] = F.when(F.contains("text", F.lit("+")), values["phone"])
     none = F.expr("cast(array() as array<struct<start:int,rank:int,kind:string,end:int,score:double>>)")
-    found = docs.select("*", *[v.alias(f"_{k}_values") for k, v in values.items()])
-    spans = [
-        F.when(F.size(f"_{k}_values") > 0, _spans(k, F.col("text"), F.col(f"_{k}_values"))).otherwise(none)
-        for k in PATTERNS
-    ]
-    return found.withColumn("personal_data", F.sort_array(F.concat(*spans))).drop(*[f"_{k}_values" for k in PATTERNS])
+    # Each step has its own columns, so that none is computed again for every block.
+    found = docs.select("*", *[v.alias(f"_{k}") for k, v in values.items()])
+    found = found.withColumns({f"_{k}": _matches(k, F.col("text"), F.col(f"_{k}")) for k in PATTERNS})
+    found = found.withColumns({f"_{k}": _blocks(F.col(f"_{k}")) for k in PATTERNS})
+    spans = [F.when(F.col(f"_{k}").isNotNull(), _spans(k, F.col("text"), F.col(f"_{k}"))).otherwise(none) for k in PATTERNS]
+    return found.withColumn("personal_data", F.sort_array(F.concat(*spans))).drop(*[f"_{k}" for k in PATTERNS])
 
 
 def redact(docs: DataFrame) -> DataFrame:
@@ -142,8 +165,13 @@ def redact(docs: DataFrame) -> DataFrame:
             F.struct(span["end"].alias("at"), F.concat(done["out"], gap, mark).alias("out"))
         )
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = F.aggregate(
-        "personal_data", start, add, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text)))
-    )
+    spans = F.col("personal_data")
+
+    def marked(block: Column, number: Column) -> Column:
+        earlier = F.transform(F.slice(spans, F.lit(1), number * BLOCK), lambda s: s["end"])
+        start = F.struct(F.coalesce(F.array_max(earlier), F.lit(0)).alias("at"), F.lit("").alias("out"))
+        return F.aggregate(block, start, add, lambda done: done["out"])
+
+    last = F.array_max(F.transform(spans, lambda s: s["end"]))
+    rest = F.concat(F.array_join(F.transform(_blocks(spans), marked), ""), F.substring(text, last + 1, F.length(text)))
     return found.withColumn("text", F.when(F.size("personal_data") > 0, rest).otherwise(text)).select(*docs.columns)

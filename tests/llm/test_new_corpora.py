@@ -8,11 +8,12 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
 
-from lidarmap.llm import centroids, divergence, fingerprints
+from lidarmap.llm import centroids, divergence, fingerprints, license_scan, personal_data
 from lidarmap.llm.conversation_trie import build_trie
 
 WORDS = "tide marsh levee pump gauge storm creek delta barge silt heron reed".split()
@@ -139,3 +140,41 @@ def test_source_audit(spark, monkeypatch, sources, terms):
 def test_source_audit_of_nothing(spark):
     empty = spark.createDataFrame([], "lang string, source string, text string")
     assert divergence.audit_sources(empty).count() == 0
+
+
+def _spans(kind, text):
+    """Cards and addresses as plain patterns find them, with all checks after the match."""
+    patterns = {"card": r"[0-9](?:[ -]?[0-9])+", "ip": r"[0-9]+(?:\.[0-9]+){3}"}
+    found = []
+    for match in re.finditer(patterns[kind], text):
+        digits = re.sub("[^0-9]", "", match[0])
+        luhn = sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+        if (14 <= len(digits) <= 19 and luhn) if kind == "card" else all(int(p) <= 255 for p in match[0].split(".")):
+            found.append((match.start(), match.end()))
+    return found
+
+
+def test_very_many_numbers_in_one_text(spark):
+    # Numbers made up at random; a tenth of those long enough pass as card numbers.
+    rng = random.Random(2)
+    numbers = [str(rng.randrange(10 ** rng.choice([1, 2, 4, 15, 16, 18, 20, 25]))) for _ in range(3000)]
+    texts = ["".join(n + rng.choice([" ", "-", ", ", "  ", "é", ". ", " -"]) for n in numbers), "1.2.3.4 " * 1500]
+    texts.append(",".join(str(10**15 + i) for i in range(10_000)))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    began = time.monotonic()
+    rows = personal_data.find_personal_data(df).orderBy("doc_id").collect()
+    assert time.monotonic() - began < 60
+    for row, text in zip(rows, texts, strict=True):
+        for kind in ("card", "ip"):
+            assert [(s["start"], s["end"]) for s in row["personal_data"] if s["kind"] == kind] == _spans(kind, text)
+    redacted = personal_data.redact(df.where("doc_id = 1")).first()["text"]
+    assert redacted == "[IP] " * 1500
+
+
+def test_repeated_words_of_a_license_are_no_license(spark):
+    notice = license_scan.NOTICES["apache-2.0"]
+    texts = ["of the license " * 12, notice, notice.replace("you may not", "one must not"), f"{notice} and more. {notice}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = license_scan.summarise_licenses(df).orderBy("doc_id").collect()
+    assert ["apache-2.0" in r["labels"] for r in rows] == [False, True, True, True]
+    assert rows[0]["score"] == 0
