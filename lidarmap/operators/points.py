@@ -93,3 +93,19 @@ def merge_dense_points(points: DataFrame, min_points: int = 3) -> DataFrame:
     dense = (merged.groupBy("tile_col", "tile_row").agg(F.sum("n").alias("total"))
              .where(F.col("total") >= min_points).select("tile_col", "tile_row"))
     return merged.join(dense, ["tile_col", "tile_row"], "left_semi").select("x", "y", "z", "n", "tile_col", "tile_row")
+
+
+def line_offsets(points: DataFrame) -> DataFrame:
+    """How much higher each flight line (``line``) lies than another where both cover the same cells.
+
+    ``points`` have their cell (gx, gy), ``line`` and ``z``. Each line's points in a cell are
+    first averaged, so a cell pairs its lines, of which there are few, and never its points.
+    """
+    heights = points.groupBy("gx", "gy", "line").agg(F.avg("z").alias("height"))
+    cells = heights.groupBy("gx", "gy").agg(F.sort_array(F.collect_list(F.struct("line", "height"))).alias("lines")).where(F.size("lines") > 1)
+    first = cells.select("lines", F.posexplode("lines").alias("at", "a"))
+    pairs = first.select("a", F.explode(F.slice("lines", F.col("at") + 2, F.size("lines"))).alias("b"))
+    offset = F.col("b.height") - F.col("a.height")
+    return pairs.groupBy(F.col("a.line").alias("line_a"), F.col("b.line").alias("line_b")).agg(
+        F.count("*").alias("cells"), F.avg(offset).alias("mean_offset"), F.sqrt(F.avg(offset * offset)).alias("rms_offset")
+    )

@@ -179,3 +179,10 @@ def points_in_extent(
 def merge_coincident_points(spark: SparkSession, tables: str, min_points: int = 3) -> DataFrame:
     """Distinct map positions after dropping sparse tiles, keeping the lowest z."""
     return P.merge_dense_points(_tiled(spark, tables), min_points)
+
+
+def flight_line_offsets(spark: SparkSession, tables: str, ground_class: int = 2) -> DataFrame:
+    """Height offsets between flight lines on the ground cells that they share, to find misaligned passes."""
+    survey = L.survey_points(*_tables(spark, tables))
+    ground = survey.where(F.col("classification") == ground_class).select("crs", "x", "y", "z", F.col("point_source_id").alias("line"))
+    return P.line_offsets(P.assign_tiles(reproject_to_web_mercator(ground)))

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import combinations
+
 import pytest
 
+from lidarmap.functions.crs import reproject_to_web_mercator
+from lidarmap.operators import points as P
 from lidarmap.plans import survey
 from lidarmap.plans import survey_sql as Q
-from tests.conftest import assert_frames_match, oracle, to_pandas
+from lidarmap.sources import las_tables as L
+from tests.conftest import assert_frames_match, data_dir, oracle, to_pandas
 
 CASES = [
     (survey.read_las_headers, Q.READ_LAS_HEADERS, ["file_id"]),
@@ -66,3 +72,24 @@ def test_points_in_extent_is_a_closed_box(spark, sf0001):
     assert rows and all(b[0] <= r.x <= b[0] + 50.0 and r.y <= b[1] for r in rows)
     full = [r for r in pts.collect() if b[0] <= r.x <= b[0] + 50.0 and r.y <= b[1]]
     assert sorted(r.point_id for r in rows) == sorted(r.point_id for r in full)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_flight_line_offsets(spark, scale):
+    folder = data_dir(scale)
+    points = L.survey_points(*(spark.read.parquet(f"{folder}/{t}.parquet") for t in ("las_headers", "las_points")))
+    rows = P.assign_tiles(reproject_to_web_mercator(points.where("classification = 2"))).select("gx", "gy", "point_source_id", "z").collect()
+    cells = defaultdict(lambda: defaultdict(list))
+    for gx, gy, line, z in rows:
+        cells[gx, gy][line].append(z)
+    offsets = defaultdict(list)
+    for lines in cells.values():
+        heights = sorted((line, sum(z) / len(z)) for line, z in lines.items())
+        for (a, low), (b, high) in combinations(heights, 2):
+            offsets[a, b].append(high - low)
+    found = {(r.line_a, r.line_b): r for r in survey.flight_line_offsets(spark, folder).collect()}
+    assert found.keys() == offsets.keys() and found
+    for pair, differences in offsets.items():
+        assert found[pair].cells == len(differences)
+        assert found[pair].mean_offset == pytest.approx(sum(differences) / len(differences), abs=1e-9)
+        assert found[pair].rms_offset == pytest.approx((sum(d * d for d in differences) / len(differences)) ** 0.5, abs=1e-9)
