@@ -43,6 +43,20 @@ def stream_tile_request_counts(
     return request_counts.read_counts(spark, f"{folder}/counts")
 
 
+def compact_request_counts(
+    spark: SparkSession, tables: str, folder: str | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Count what has landed, fold the closed hours into one row per tile, and return the table of counts.
+
+    ``closed`` tells which hours can no longer change.
+    """
+    folder = folder or run_dir(spark, "request-counts")
+    stream_tile_request_counts(spark, tables, folder, max_files_per_trigger)
+    latest = read_table(spark, tables, "tile_requests").agg(F.max("received_at")).first()[0]
+    request_counts.compact_counts(spark, f"{folder}/counts", latest)
+    return request_counts.read_compacted_counts(spark, f"{folder}/counts")
+
+
 def stream_prerender_requested_tiles(
     spark: SparkSession, tables: str, folder: str | None = None, max_files_per_trigger: int | None = None,
 ) -> DataFrame:

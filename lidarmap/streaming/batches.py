@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,16 +17,21 @@ def write_batch_partition(df: DataFrame, batch_id: int, folder: str) -> None:
      .partitionBy("batch_id").parquet(folder))
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All rows written by ``write_batch_partition`` (empty when nothing was written yet)."""
+def read_parquet_or_empty(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The Parquet table in ``folder``, without rows while nothing was written yet."""
     try:
-        return spark.read.parquet(folder)
-    except Exception as exc:  # the table does not exist yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], f"{schema}, batch_id long")
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
         raise
 
 
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All rows written by ``write_batch_partition`` (empty when nothing was written yet)."""
+    return read_parquet_or_empty(spark, folder, f"{schema}, batch_id long")
+
+
 def start(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str,
     name: str | None = None, available_now: bool = True, interval: str | None = None,

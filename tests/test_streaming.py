@@ -8,7 +8,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from lidarmap.operators import render as V
@@ -117,6 +117,75 @@ def test_request_counts_resume_with_late_side_output(spark, tmp_path, scale):
     assert sorted(r.request_id for r in quarantined) == sorted(bad)
 
 
+COUNT_KEY = ["layer", "zoom", "tile_col", "tile_row", "window_start"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_compaction_changes_no_count(spark, tmp_path, scale):
+    folder = data_dir(scale)
+    log = read_table(spark, folder, "tile_requests")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    files = _land(log, str(landing), 3, "received_at")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def run():
+        request_counts.start_request_counts(spark, _stream(spark, str(landing), log.schema), out, ckpt).awaitTermination()
+
+    for i in range(3):
+        _release(files[i:i + 1])
+        run()
+        latest = spark.read.schema(log.schema).parquet(str(landing)).agg(F.max("received_at")).first()[0]
+        request_counts.compact_counts(spark, out, latest)
+        # The last batch is applied once more, after a fold has taken it in.
+        _replay_last_batch(ckpt)
+        run()
+    counts, _, _ = _expected_counts(spark, folder, str(tmp_path / "q"))
+    expected = counts[[*COUNT_KEY, "n"]].astype({"zoom": "int32"})
+    expected["closed"] = expected["window_start"] + pd.Timedelta(hours=3) < pd.Timestamp(latest)
+    assert_frames_match(to_pandas(request_counts.read_compacted_counts(spark, out)), expected, COUNT_KEY)
+    stored = to_pandas(request_counts.stored_counts(spark, out))
+    assert expected["closed"].any() and not stored[stored["closed"]].duplicated(COUNT_KEY).any()
+    # Compacting again, with nothing new, keeps everything.
+    request_counts.compact_counts(spark, out, latest)
+    assert_frames_match(to_pandas(request_counts.read_compacted_counts(spark, out)), expected, COUNT_KEY)
+
+
+@pytest.mark.parametrize("stop_at", [1, 2, 3, 4])
+def test_a_compaction_stopped_at_any_write_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, stop_at):
+    out = str(tmp_path / "out")
+    hours = [dt.datetime(2024, 1, 1, h) for h in (8, 9, 14)]
+
+    def add(batch_id):  # made-up log lines: one request for one tile in each hour
+        rows = [(h, "/tiles/a/3/1/2.png", t, t) for h, t in enumerate(hours)]
+        batch = spark.createDataFrame(rows, "request_id long, path string, requested_at timestamp, received_at timestamp")
+        request_counts.write_batch(batch, batch_id, out)
+
+    def counts():
+        return [r.n for r in request_counts.read_counts(spark, out).orderBy("window_start").collect()]
+
+    add(0)
+    add(1)
+    writes, write = [], DataFrameWriter.parquet
+
+    def failing(writer, path, *args, **kwargs):
+        writes.append(path)
+        if len(writes) == stop_at:
+            raise RuntimeError("stopped")
+        return write(writer, path, *args, **kwargs)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", failing)
+        with pytest.raises(RuntimeError, match="stopped"):
+            request_counts.compact_counts(spark, out, hours[-1])
+    assert counts() == [2, 2, 2]
+    add(1)
+    add(2)
+    assert counts() == [3, 3, 3]
+    request_counts.compact_counts(spark, out, hours[-1])
+    assert counts() == [3, 3, 3]
+
+
 def test_late_rule_is_per_line(spark):
     t = dt.datetime
     rows = [  # made-up log lines around the two-hour allowance of the 10:00 window
