@@ -23,7 +23,7 @@ object-store paths.
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -82,12 +82,17 @@ SPARK_POINT_SCHEMA = (
 )
 
 
-def _open(path: str):
-    """A random-access file for a Spark file URI (``file:/...``, ``hdfs://...``, ``s3a://...``)."""
+def filesystem_of(path: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a Spark file URI (``file:/...``, ``hdfs://...``, ``s3a://...``) and the path in it."""
     parsed = urlparse(path)
     if parsed.scheme in ("", "file"):
-        return pafs.LocalFileSystem().open_input_file(unquote(parsed.path))
-    filesystem, inner = pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+        return pafs.LocalFileSystem(), unquote(parsed.path)
+    return pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+
+
+def open_las(path: str) -> pa.NativeFile:
+    """A random-access file for a Spark file URI."""
+    filesystem, inner = filesystem_of(path)
     return filesystem.open_input_file(inner)
 
 
@@ -159,7 +164,7 @@ def _crs_from_vlrs(head: bytes, header_size: int, n_vlr: int) -> tuple[int | Non
     return epsg, wkt
 
 
-def _read_head(file, length: int) -> bytes:
+def read_head(file, length: int) -> bytes:
     """A file's header followed by its CRS records only, however many others stand between them."""
     head = file.read_at(min(length, 375), 0)
     if head[:4] != b"LASF" or len(head) < 104:
@@ -184,8 +189,8 @@ def _header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         rows = []
         for path, length in zip(batch.column("path").to_pylist(), batch.column("length").to_pylist()):
-            with _open(path) as f:
-                head = _read_head(f, length)
+            with open_las(path) as f:
+                head = read_head(f, length)
             row = parse_header(head, length)
             row["path"] = path
             rows.append(row)
@@ -230,38 +235,42 @@ def record_dtype(fmt: int, record_length: int) -> np.dtype:
     return np.dtype({"names": names, "formats": formats, "offsets": offsets, "itemsize": record_length})
 
 
-def _decode(raw: bytes, fmt: int, record_length: int, first: int, path: str, scale: tuple, offset: tuple) -> pa.RecordBatch:
-    rec = np.frombuffer(raw, dtype=record_dtype(fmt, record_length))
-    n = len(rec)
-    if fmt < 6:
-        ret, nret = rec["returns"] & 7, (rec["returns"] >> 3) & 7
-    else:
-        ret, nret = rec["returns"] & 15, (rec["returns"] >> 4) & 15
-    xi, yi, zi = (rec[c].astype(np.int32) for c in ("xi", "yi", "zi"))
-    gps = pa.array(rec["gps_time"].astype(np.float64)) if fmt in GPS_TIME_OFFSET else pa.nulls(n, pa.float64())
-    cols = [
-        pa.array([path] * n, pa.string()), pa.array(np.arange(first, first + n, dtype=np.int64)),
-        pa.array(xi), pa.array(yi), pa.array(zi),
-        pa.array(xi * scale[0] + offset[0]), pa.array(yi * scale[1] + offset[1]), pa.array(zi * scale[2] + offset[2]),
-        pa.array(rec["intensity"].astype(np.int32)), pa.array(ret.astype(np.int32)), pa.array(nret.astype(np.int32)),
-        pa.array(rec["classification"].astype(np.int32)), pa.array(rec["scan_angle"].astype(np.int32)),
-        pa.array(rec["point_source_id"].astype(np.int32)), gps,
-    ]
-    return pa.RecordBatch.from_arrays(cols, schema=POINT_SCHEMA)
-
-
-def _point_batches(batches: Iterator[pa.RecordBatch], batch_records: int = 1 << 16) -> Iterator[pa.RecordBatch]:
-    """Arrow kernel: decode the record range of every split row."""
-    for batch in batches:
-        for s in batch.to_pylist():
-            scale = (s["scale_x"], s["scale_y"], s["scale_z"])
-            offset = (s["offset_x"], s["offset_y"], s["offset_z"])
-            fmt, rl = s["point_format"], s["record_length"]
-            with _open(s["path"]) as f:
-                for first in range(s["start"], s["stop"], batch_records):
-                    n = min(batch_records, s["stop"] - first)
-                    raw = f.read_at(n * rl, s["data_offset"] + first * rl)
-                    yield _decode(raw, fmt, rl, first, s["path"], scale, offset)
+def _decode(raw: bytes, first: int, header: dict, columns: Sequence[str]) -> pa.RecordBatch:
+    """The named columns of consecutive point records, the first of which has the number ``first``."""
+    fmt = header["point_format"]
+    rec = np.frombuffer(raw, dtype=record_dtype(fmt, header["record_length"]))
+    # Return numbers take three bits each up to format 5, and four bits from 6 on.
+    bits = 3 if fmt < 6 else 4
+
+    def column(name: str) -> pa.Array | np.ndarray:
+        if name == "path":
+            return pa.repeat(header["path"], len(rec))
+        if name == "record_index":
+            return np.arange(first, first + len(rec))
+        if name in ("x", "y", "z"):
+            return rec[f"{name}i"] * header[f"scale_{name}"] + header[f"offset_{name}"]
+        if name == "return_number":
+            return rec["returns"] & ((1 << bits) - 1)
+        if name == "number_of_returns":
+            return (rec["returns"] >> bits) & ((1 << bits) - 1)
+        if name == "gps_time" and fmt not in GPS_TIME_OFFSET:
+            return pa.nulls(len(rec), pa.float64())
+        return rec[name]
+
+    schema = pa.schema([POINT_SCHEMA.field(name) for name in columns])
+    found = [column(field.name) for field in schema]
+    arrays = [c if isinstance(c, pa.Array) else pa.array(c.astype(f.type.to_pandas_dtype())) for c, f in zip(found, schema, strict=True)]
+    return pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+
+def decode_records(
+    file: pa.NativeFile, header: dict, start: int, stop: int, columns: Sequence[str], batch_records: int = 1 << 16,
+) -> Iterator[pa.RecordBatch]:
+    """The named columns of the records [start, stop) of an open file, read a batch at a time."""
+    length = header["record_length"]
+    for first in range(start, stop, batch_records):
+        count = min(batch_records, stop - first)
+        yield _decode(file.read_at(count * length, header["data_offset"] + first * length), first, header, columns)
 
 
 def record_splits(headers: DataFrame, split_bytes: int = 64 << 20) -> DataFrame:
@@ -278,8 +287,10 @@ def record_splits(headers: DataFrame, split_bytes: int = 64 << 20) -> DataFrame:
     )
 
 
-def read_las_file_points(headers: DataFrame, split_bytes: int = 64 << 20, parallelism: int | None = None) -> DataFrame:
-    """Every point record of the readable files in ``headers``, raw fields and scaled x, y, z.
+def read_las_file_points(
+    headers: DataFrame, split_bytes: int = 64 << 20, parallelism: int | None = None, columns: Sequence[str] = POINT_SCHEMA.names,
+) -> DataFrame:
+    """Every point record of the readable files in ``headers``: raw fields and scaled x, y, z, or only ``columns``.
 
     The record ranges are hash-partitioned into an explicit number of
     partitions (by default one per range), so the tiny split rows are not
@@ -289,7 +300,15 @@ def read_las_file_points(headers: DataFrame, split_bytes: int = 64 << 20, parall
     if parallelism is None:
         parallelism = max(1, splits.count())
     spread = splits.repartition(parallelism, "path", "start")
-    return spread.mapInArrow(_point_batches, SPARK_POINT_SCHEMA)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for split in batch.to_pylist():
+                with open_las(split["path"]) as f:
+                    yield from decode_records(f, split, split["start"], split["stop"], columns)
+
+    types = dict(field.split() for field in SPARK_POINT_SCHEMA.split(", "))
+    return spread.mapInArrow(decode, ", ".join(f"{name} {types[name]}" for name in columns))
 
 
 def unreadable_files(headers: DataFrame, limit: int = 20) -> list[tuple[str, str]]:
@@ -300,8 +319,9 @@ def unreadable_files(headers: DataFrame, limit: int = 20) -> list[tuple[str, str
 
 def read_las_files(
     spark: SparkSession, folder: str, crs: int | None = None, strict: bool = False, split_bytes: int = 64 << 20,
+    columns: Sequence[str] = POINT_SCHEMA.names,
 ) -> tuple[DataFrame, DataFrame]:
-    """Header rows and point rows of the LAS files under ``folder``.
+    """Header rows and point rows (with only ``columns``) of the LAS files under ``folder``.
 
     With ``strict``, any file with a bad signature, compressed or truncated
     records raises an error naming it; otherwise such files keep their header
@@ -313,4 +333,4 @@ def read_las_files(
         if bad:
             total = headers.where(F.col("reason").isNotNull()).count()
             raise ValueError(f"{total} unreadable LAS files, among them " + ", ".join(f"{p} ({r})" for p, r in bad))
-    return headers, read_las_file_points(headers, split_bytes)
+    return headers, read_las_file_points(headers, split_bytes, columns=columns)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from lidarmap.plans import deliveries
 from lidarmap.sources import las_deliveries as D
+from lidarmap.sources.las_files import read_las_files
+from lidarmap.sources.las_source import LasPointSource
 
 SCHEMA = "delivery_id long, path string, landed_at timestamp, content binary"
 
@@ -64,3 +66,38 @@ def test_ranges_hold_every_point_once(spark, sf001):
     per_file = points.groupBy("delivery_id").agg(F.count("*"), F.count_distinct("record_index"), F.max("record_index") + 1)
     expected = headers.where("reason is null and points > 0").select("delivery_id", "points").collect()
     assert expected and {tuple(r) for r in per_file.collect()} == {(i, n, n, n) for i, n in expected}
+
+
+@pytest.fixture(scope="module")
+def las_folder(tmp_path_factory):
+    """Made-up LAS files in nested folders: a long one, short ones, and some that cannot be read."""
+    folder = tmp_path_factory.mktemp("las")
+    (folder / "more").mkdir()
+    long = [(i, -i, 2 * i) for i in range(1000)]
+    files = {"long.las": _las(long), "one.LAS": _las([(1, 2, 3)]), "more/none.las": _las([]), "more/few.las": _las(long[:7]),
+             "bad.las": b"<html>", "cut.las": _las(long)[:-1], "more/packed.laz": _las(long, point_format=128), "notes.txt": b"LASF"}
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+@pytest.mark.parametrize("split_bytes", [100, 4096, 1 << 20])
+def test_data_source_gives_the_rows_of_the_reader(spark, las_folder, split_bytes):
+    spark.dataSource.register(LasPointSource)
+    points = spark.read.format("las_points").option("splitBytes", split_bytes).load(las_folder)
+    _, expected = read_las_files(spark, las_folder)
+    assert points.schema == expected.schema
+    assert sorted(map(tuple, points.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    assert points.count() == 1008
+
+
+def test_chosen_columns_of_a_folder(spark, las_folder):
+    spark.dataSource.register(LasPointSource)
+    source = spark.read.format("las_points")
+    _, expected = read_las_files(spark, las_folder, columns=["z", "record_index"])
+    got = source.schema("z double, record_index long").load(las_folder)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    with pytest.raises(Exception, match="no column colour"):
+        source.schema("colour int").load(las_folder).collect()
+    with pytest.raises(Exception, match=r"(bad|cut).las: truncated|packed.laz: compressed"):
+        spark.read.format("las_points").option("mode", "failfast").load(las_folder).collect()
