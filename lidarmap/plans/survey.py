@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from lidarmap.functions.crs import reproject_to_web_mercator
 from lidarmap.functions.grid import BASE_ZOOM
 from lidarmap.operators import points as P
+from lidarmap.operators.point_pyramid import point_pyramid
 from lidarmap.session import run_dir
 from lidarmap.sources import las_tables as L
 from lidarmap.sources import point_store
+from lidarmap.sources.point_tiles import read_point_tiles, write_point_tiles
 from lidarmap.sources.tables import read_table
 
 
@@ -186,3 +188,10 @@ def flight_line_offsets(spark: SparkSession, tables: str, ground_class: int = 2)
     survey = L.survey_points(*_tables(spark, tables))
     ground = survey.where(F.col("classification") == ground_class).select("crs", "x", "y", "z", F.col("point_source_id").alias("line"))
     return P.line_offsets(P.assign_tiles(reproject_to_web_mercator(ground)))
+
+
+def build_point_pyramid(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Store every survey point at one zoom level, few at coarse ones and the rest at zoom 18, and return them."""
+    folder = folder or run_dir(spark, "point-tiles")
+    write_point_tiles(point_pyramid(survey_mercator(spark, tables)), folder)
+    return read_point_tiles(spark, folder).drop("zkey")
