@@ -126,3 +126,83 @@ def gap_regions(tiles: DataFrame) -> DataFrame:
     return by_tile.groupBy("hole").agg(
         F.min("first").alias("first"), F.sum("cells").alias("cells"), F.count("*").alias("tiles"), F.bool_and("enclosed").alias("enclosed")
     ).select(F.col("first.gx").alias("gx"), F.col("first.gy").alias("gy"), "cells", "tiles", "enclosed")
+
+
+_SHORE_SCHEMA = "region long, v double, edge_col long, edge_row long, upright boolean, place int"
+
+
+def _tile_grid(batch: pa.RecordBatch, row: int) -> np.ndarray:
+    return batch.column("values")[row].values.to_numpy(zero_copy_only=False).reshape(TILE_SIZE, TILE_SIZE)
+
+
+def _tile_shores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lowest height beside each region of a tile, and (with ``place``) region or height of every border cell."""
+    names = [field.split()[0] for field in _SHORE_SCHEMA.split(", ")]
+    for batch in batches:
+        for row in range(batch.num_rows):
+            col, line = (batch.column(n)[row].as_py() for n in ("tile_col", "tile_row"))
+            grid = _tile_grid(batch, row)
+            labels = label_gaps(np.isnan(grid))
+            walled = np.pad(np.where(np.isnan(grid), np.inf, grid), 1, constant_values=np.inf)
+            beside = np.minimum.reduce([walled[:-2, 1:-1], walled[2:, 1:-1], walled[1:-1, :-2], walled[1:-1, 2:]])
+            lowest = np.full(CELLS_PER_TILE, np.inf)
+            np.minimum.at(lowest, labels[labels >= 0], beside[labels >= 0])
+            first = np.unique(labels[labels >= 0])
+            tile = (line * 2**18 + col) * CELLS_PER_TILE
+            nothing = pa.nulls(len(first), pa.int64())
+            yield pa.RecordBatch.from_arrays([
+                pa.array(tile + first, pa.int64()), pa.array(lowest[first], mask=np.isinf(lowest[first])),
+                nothing, nothing, nothing.cast(pa.bool_()), nothing.cast(pa.int32()),
+            ], names)
+            for side, (right, down) in zip((np.s_[0], np.s_[:, 0], np.s_[-1], np.s_[:, -1]), _SIDES, strict=True):
+                label, height = labels[side], grid[side]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(tile + label, pa.int64(), mask=label < 0), pa.array(height, mask=label >= 0),
+                    pa.array(np.full(TILE_SIZE, col + min(right, 0))), pa.array(np.full(TILE_SIZE, line + min(down, 0))),
+                    pa.array(np.full(TILE_SIZE, right != 0)), pa.array(np.arange(TILE_SIZE, dtype=np.int32)),
+                ], names)
+
+
+def _fill_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            levels = batch.column("levels")[row].as_py()
+            tile = batch.slice(row, 1)
+            if levels:
+                grid = _tile_grid(batch, row)
+                labels = label_gaps(np.isnan(grid))
+                level = np.full(CELLS_PER_TILE, np.nan)
+                level[[found["first_cell"] for found in levels]] = [found["level"] for found in levels]
+                flat = np.where(labels >= 0, level[labels], grid).ravel()
+                values = pa.ListArray.from_arrays(pa.array([0, CELLS_PER_TILE], pa.int32()), pa.array(flat, mask=np.isnan(flat)))
+                tile = tile.set_column(tile.schema.get_field_index("values"), "values", values)
+            yield tile.select(["tile_col", "tile_row", "values"])
+
+
+def fill_gaps(tiles: DataFrame) -> DataFrame:
+    """The ``tiles`` (as for ``gap_regions``) with every hole filled at the least height beside it.
+
+    A hole has one height throughout, however many tiles it covers; one without any
+    height beside it stays. Returns ``tile_col``, ``tile_row`` and ``values``.
+    """
+    tiles = tiles.select("tile_col", "tile_row", "values")
+    shores = materialize(tiles.mapInArrow(_tile_shores, _SHORE_SCHEMA))
+    # Two tiles meet at each place: gap at gap joins their regions, gap at data adds a height to the gap.
+    meetings = materialize(
+        shores.where("place IS NOT NULL").groupBy("edge_col", "edge_row", "upright", "place")
+        .agg(F.min("region").alias("a"), F.max("region").alias("b"), F.min("v").alias("v")).where("a IS NOT NULL").select("a", "b", "v")
+    )
+    holes = connected_components(meetings.where("a != b").select("a", "b").distinct()).withColumnRenamed("node", "region")
+    beside = shores.where("place IS NULL").select("region", "v").union(meetings.where("v IS NOT NULL").select("a", "v"))
+    regions = materialize(
+        beside.groupBy("region").agg(F.min("v").alias("v")).join(holes, "region", "left")
+        .select("region", F.coalesce("component", "region").alias("hole"), "v")
+    )
+    levels = regions.groupBy("hole").agg(F.min("v").alias("level")).where("level IS NOT NULL")
+    tile = F.floor(F.col("region") / CELLS_PER_TILE)
+    by_tile = regions.join(levels, "hole").groupBy((tile % 2**18).alias("tile_col"), F.floor(tile / 2**18).alias("tile_row")).agg(
+        F.collect_list(F.struct((F.col("region") % CELLS_PER_TILE).cast("int").alias("first_cell"), "level")).alias("levels")
+    )
+    return tiles.join(by_tile, ["tile_col", "tile_row"], "left").mapInArrow(
+        _fill_regions, "tile_col long, tile_row long, values array<double>"
+    )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lidarmap.functions.grid import BASE_ZOOM, EARTH_RADIUS, TILE_SIZE, cell_center_y, cell_size
 from lidarmap.operators import gaps
 from lidarmap.operators import raster as R
+from lidarmap.session import materialize, run_dir
+from lidarmap.sources import catalog as C
 from lidarmap.sources.tables import read_table
 
 
@@ -94,3 +96,15 @@ def terrain_slope(spark: SparkSession, tables: str, layer: str = "coastal-dem")
 def data_gap_regions(spark: SparkSession, tables: str, layer: str = "coastal-dem") -> DataFrame:
     """Connected holes of a layer, across tile borders: their first cell, size, tiles and whether data encloses them."""
     return gaps.gap_regions(_base_level(spark, tables, layer))
+
+
+def flatten_water(
+    spark: SparkSession, tables: str, layer: str = "coastal-dem", out_layer: str = "coastal-dem-flat", catalog: str | None = None
+) -> DataFrame:
+    """Store a copy of a layer in which water lies flat instead of leaving holes, on every zoom level, and return its tiles."""
+    catalog = catalog or run_dir(spark, "catalog")
+    filled = gaps.fill_gaps(_base_level(spark, tables, layer)).where(F.exists("values", lambda v: v.isNotNull()))
+    base = materialize(filled.select(F.lit(out_layer).alias("layer"), F.lit(BASE_ZOOM).alias("zoom"), "tile_col", "tile_row", "values"))
+    C.replace_levels(spark, R.build_tile_pyramid(base), catalog, out_layer, list(range(BASE_ZOOM + 1)))
+    C.store_histograms(R.layer_histogram(R.unpack_tiles(base)), catalog)
+    return C.read_tiles(spark, catalog).where(F.col("layer") == out_layer).select(*R.TILE_KEY, "values")

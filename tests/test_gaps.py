@@ -12,6 +12,7 @@ from lidarmap.functions.grid import HALF_WORLD
 from lidarmap.operators import gaps, tin
 from lidarmap.operators import points as P
 from lidarmap.plans import surface, terrain
+from lidarmap.sources import catalog as C
 from tests.conftest import data_dir
 
 
@@ -77,6 +78,56 @@ def test_gap_regions(spark, scale):
     assert terrain.data_gap_regions(spark, folder, "no such layer").count() == 0
 
 
+def _flattened(tiles: dict) -> dict:
+    """``tiles`` with each hole at the least height beside it, one cell after the other."""
+    heights = {(c * 256 + x, r * 256 + y): v for (c, r), values in tiles.items() for (y, x), v in np.ndenumerate(values)}
+    left = {cell for cell, v in heights.items() if np.isnan(v)}
+    flat = {key: values.copy() for key, values in tiles.items()}
+    while left:
+        cells, beside = [left.pop()], []
+        for x, y in cells:
+            for near in ((x + 1, y), (x - 1, y), (x, y + 1), (x, y - 1)):
+                if near in left:
+                    left.remove(near)
+                    cells.append(near)
+                elif not np.isnan(heights.get(near, np.nan)):
+                    beside.append(heights[near])
+        for x, y in cells:
+            flat[x // 256, y // 256][y % 256, x % 256] = min(beside, default=np.nan)
+    return flat
+
+
+def test_holes_are_filled_at_their_lowest_bank(spark):
+    # Made-up heights: scattered gaps, a lake over four tiles, a lake whose lowest bank is in the next tile, an empty tile.
+    rng = np.random.default_rng(8)
+    whole = rng.uniform(5, 9, (512, 512))
+    whole[rng.random((512, 512)) < 0.3] = np.nan
+    whole[200:300, 200:300] = np.nan
+    whole[10:20, 250:256], whole[10:20, 249], whole[15, 256] = np.nan, 8.0, 1.0
+    tiles = {(10 + c, 20 + r): whole[r * 256 : (r + 1) * 256, c * 256 : (c + 1) * 256] for c in (0, 1) for r in (0, 1)}
+    tiles[40, 40] = np.full((256, 256), np.nan)
+    rows = [(c, r, [None if np.isnan(v) else float(v) for v in values.ravel()]) for (c, r), values in tiles.items()]
+    schema = "tile_col long, tile_row long, values array<double>"
+    filled = gaps.fill_gaps(spark.createDataFrame(rows, schema)).collect()
+    expected = _flattened(tiles)
+    assert len(filled) == len(expected) == 5
+    for tile in filled:
+        np.testing.assert_array_equal(np.array(tile["values"], float).reshape(256, 256), expected[tile.tile_col, tile.tile_row])
+    again = gaps.fill_gaps(spark.createDataFrame(filled, schema)).collect()
+    assert sorted(again, key=str) == sorted(filled, key=str)
+
+
+def test_flattened_layer_is_stored_on_every_zoom(spark, tmp_path):
+    folder, catalog = data_dir("sf0.001"), str(tmp_path / "catalog")
+    tiles = terrain.flatten_water(spark, folder, catalog=catalog).cache()
+    assert {r.zoom for r in tiles.select("zoom").distinct().collect()} == set(range(19))
+    before = {(t.tile_col, t.tile_row): np.array(t["values"], float).reshape(256, 256) for t in terrain._base_level(spark, folder, "coastal-dem").collect()}
+    expected = _flattened(before)
+    for tile in tiles.where("zoom = 18").collect():
+        np.testing.assert_array_equal(np.array(tile["values"], float).reshape(256, 256), expected[tile.tile_col, tile.tile_row])
+    assert C.load_histograms(spark, catalog).agg(F.sum("n")).first()[0] == sum(int((~np.isnan(v)).sum()) for v in expected.values())
+
+
 def test_interpolation_on_a_plane_and_at_corners(spark):
     # Made-up ground on a tilted plane, with triangles of very different size.
     rng = np.random.default_rng(4)
