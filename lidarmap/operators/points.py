@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lidarmap.functions.grid import BASE_ZOOM, cell_x, cell_y, tile_of
+from lidarmap.session import materialize
 
 
 def assign_tiles(points: DataFrame, zoom: int = BASE_ZOOM, x: str = "x", y: str = "y") -> DataFrame:
@@ -87,7 +88,8 @@ def merge_dense_points(points: DataFrame, min_points: int = 3) -> DataFrame:
     same aggregate, whose shuffle is reused, so the upstream (decoding and
     reprojection of every point) runs once instead of twice.
     """
-    merged = points.groupBy("tile_col", "tile_row", "x", "y").agg(
+    # A copy keeps the reprojection out of the grouping keys, where it would be computed again for each of them.
+    merged = materialize(points.select("tile_col", "tile_row", "x", "y", "z")).groupBy("tile_col", "tile_row", "x", "y").agg(
         F.min("z").alias("z"), F.count(F.lit(1)).alias("n"),
     )
     dense = (merged.groupBy("tile_col", "tile_row").agg(F.sum("n").alias("total"))

@@ -93,3 +93,12 @@ def test_flight_line_offsets(spark, scale):
         assert found[pair].cells == len(differences)
         assert found[pair].mean_offset == pytest.approx(sum(differences) / len(differences), abs=1e-9)
         assert found[pair].rms_offset == pytest.approx((sum(d * d for d in differences) / len(differences)) ** 0.5, abs=1e-9)
+
+
+def test_merging_starts_from_a_copy_of_the_points(spark, tmp_path):
+    # Made-up points: two at one place, one beside them, and one alone in its tile.
+    rows = [(5.0, 5.0, 2.0), (5.0, 5.0, 1.0), (6.0, 5.0, 3.0), (5000.0, 5.0, 4.0)]
+    spark.createDataFrame(rows, "x double, y double, z double").write.parquet(str(tmp_path / "points"))
+    merged = P.merge_dense_points(P.assign_tiles(spark.read.parquet(str(tmp_path / "points"))))
+    assert sorted((r.x, r.z, r.n) for r in merged.collect()) == [(5.0, 1.0, 2), (6.0, 3.0, 1)]
+    assert merged.inputFiles() == [], "tiles are computed once, not again in the grouping keys"
