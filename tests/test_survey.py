@@ -102,3 +102,7 @@ def test_merging_starts_from_a_copy_of_the_points(spark, tmp_path):
     merged = P.merge_dense_points(P.assign_tiles(spark.read.parquet(str(tmp_path / "points"))))
     assert sorted((r.x, r.z, r.n) for r in merged.collect()) == [(5.0, 1.0, 2), (6.0, 3.0, 1)]
     assert merged.inputFiles() == [], "tiles are computed once, not again in the grouping keys"
+
+
+def test_points_are_decoded_once_to_drop_sparse_tiles(spark):
+    assert survey.drop_sparse_tiles(spark, data_dir("sf0.001")).inputFiles() == []
