@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lidarmap.operators import render as V
 from lidarmap.plans import layers, tile_log
 from lidarmap.sources import catalog as C
+from tests.conftest import data_dir
 
 TILE = "layer string, zoom int, tile_col long, tile_row long, values array<double>"
 COL, ROW = 40_000, 90_000
@@ -68,3 +69,11 @@ def test_lookup_reads_only_the_levels_and_keys_asked_for(spark, tables, tmp_path
     assert C.find_tiles(spark, catalog, keys.where("zoom = 3")).count() == 0
     with pytest.raises(AnalysisException):
         C.create_catalog(spark, stored, catalog)
+
+
+def test_lookup_holds_few_tiles_in_memory(spark, capsys):
+    tile_log.lookup_tiles(spark, data_dir("sf0.001")).explain()
+    plan = capsys.readouterr().out.splitlines()
+    scans = [line for line in plan if "FileScan" in line and "values" in line]
+    assert scans and all("Batched: false" in line for line in scans), "tiles are not read in batches of thousands"
+    assert all("SortMergeJoin" in line for line in plan if "LeftOuter" in line), "tiles are not sent whole to every task"
