@@ -8,9 +8,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lidarmap.operators import render as V
+from lidarmap.operators import requests
 from lidarmap.plans import layers, tile_log
 from lidarmap.sources import catalog as C
-from tests.conftest import data_dir
+from lidarmap.sources import request_log
+from lidarmap.sources.tables import read_table
 
 TILE = "layer string, zoom int, tile_col long, tile_row long, values array<double>"
 COL, ROW = 40_000, 90_000
@@ -71,8 +73,9 @@ def test_lookup_reads_only_the_levels_and_keys_asked_for(spark, tables, tmp_path
         C.create_catalog(spark, stored, catalog)
 
 
-def test_lookup_holds_few_tiles_in_memory(spark, capsys):
-    tile_log.lookup_tiles(spark, data_dir("sf0.001")).explain()
+def test_lookup_holds_few_tiles_in_memory(spark, tables, capsys):
+    valid = request_log.valid_requests(read_table(spark, tables, "tile_requests"))
+    requests.lookup_tiles(valid, read_table(spark, tables, "catalog_tiles")).explain()
     plan = capsys.readouterr().out.splitlines()
     scans = [line for line in plan if "FileScan" in line and "values" in line]
     assert scans and all("Batched: false" in line for line in scans), "tiles are not read in batches of thousands"
