@@ -106,3 +106,11 @@ def test_merging_starts_from_a_copy_of_the_points(spark, tmp_path):
 
 def test_points_are_decoded_once_to_drop_sparse_tiles(spark):
     assert survey.drop_sparse_tiles(spark, data_dir("sf0.001")).inputFiles() == []
+
+
+def test_retried_records_are_removed_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(L, "TASK_RECORDS", 100)
+    records = spark.range(2000, numPartitions=1).selectExpr("id AS point_id", "id * 2 AS xi")
+    found = L.distinct_records(records.union(records.where("point_id < 50")).coalesce(1))
+    assert sorted(map(tuple, found.collect())) == [(i, 2 * i) for i in range(2000)]
+    assert max(found.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()) < 300
